@@ -145,7 +145,9 @@ def sale_attribution_stream(spark: SparkSession, location: str, target: str, che
 
 
 def latest_lead_order() -> list:
-    """Most recently loaded first; then greatest document, then greatest mobile."""
+    """Most recently loaded first; then greatest document, then greatest mobile
+    (NULL lowest). Remaining ties prefer filled values, so the result does not
+    depend on load order."""
     return [F.desc_nulls_last("loaded_at"), F.desc_nulls_last("doc_id"), F.desc_nulls_last("mobile")]
 
 
@@ -153,7 +155,7 @@ def merge_lead_snapshot(current: DataFrame, load: DataFrame) -> DataFrame:
     """Current lead table keyed by (period, campaign, phone) after merging a load."""
     rows = load.where(F.col("phone").isNotNull() & F.col("campaign").isNotNull())
     return top_per_key(current.unionByName(rows), ["period", "campaign", "phone"],
-                       latest_lead_order() + [F.asc_nulls_first(c) for c in
+                       latest_lead_order() + [F.desc_nulls_last(c) for c in
                                               ("customer_name", "address", "zone", "segment", "arpu")])
 
 
