@@ -425,14 +425,23 @@ def export_control_totals(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
 # ---------------------------------------------------------------- data quality
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each group of identical rows, as one count."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+def _repeated_rows(df: DataFrame, copy_key: str | None = None) -> DataFrame:
+    """Rows beyond the first of each group of identical rows, as one count.
+
+    When rows sharing `copy_key` are known to be copies of one row (and the key
+    is never NULL), only that key is shuffled instead of every column.
+    """
+    cols = [copy_key] if copy_key else df.columns
+    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
               .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("rows")))
 
 
 def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Failing-row counts per (table, check) over the raw sources; zeros listed."""
+    """Failing-row counts per (table, check) over the raw sources; zeros listed.
+
+    Attempt and dialer rows that share their id are copies of one row, so their
+    repeats are counted by id; the small tables are grouped on every column.
+    """
     known = collapse_taxonomy(src.dispositions).select(F.col("status").alias("__known"), F.lit(True).alias("__k"))
 
     def checks(df: DataFrame, table: str, tests: dict[str, F.Column]) -> DataFrame:
@@ -441,8 +450,8 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
                             F.col(n).cast("long").alias("rows")) for n in tests]
         return agg.select(F.inline(F.array(*entries)))
 
-    def repeats(df: DataFrame, table: str) -> DataFrame:
-        return _repeated_rows(df).select(F.lit(table).alias("table_name"),
+    def repeats(df: DataFrame, table: str, copy_key: str | None = None) -> DataFrame:
+        return _repeated_rows(df, copy_key).select(F.lit(table).alias("table_name"),
                                          F.lit("repeated_row").alias("check"), "rows")
 
     att = src.attempts.join(bounded_broadcast(known), F.col("status") == F.col("__known"), "left")
@@ -455,10 +464,10 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
             "phone_null": F.col("phone").isNull(),
             "status_unknown": F.col("status").isNotNull() & F.col("__k").isNull(),
             "period_mismatch": F.col("period") != period_of("call_ts")}),
-        repeats(src.attempts, "dial_attempts"),
+        repeats(src.attempts, "dial_attempts", "call_id"),
         checks(src.dialer, "dialer_log", {
             "phone_null": F.col("phone").isNull(), "duration_null": F.col("duration_s").isNull()}),
-        repeats(src.dialer, "dialer_log"),
+        repeats(src.dialer, "dialer_log", "log_id"),
         checks(src.sales, "home_sales", {
             "sale_phone_null": F.col("sale_phone").isNull(),
             "sale_phone_not_10_bytes": ~valid_phone("sale_phone", cfg.phone_length)}),
