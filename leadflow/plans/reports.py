@@ -65,7 +65,7 @@ def sales_origin(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFram
     leads = campaign_leads(src.leads, cfg)
     credited = attribute_sales(month_sales(src.sales, cfg), leads)
     flagged = flag_membership(credited, leads, "phone", "phone", "in_base")
-    return coverage_by_plan(flagged, cfg.campaign_label)
+    return coverage_by_plan(flagged, cfg.campaign_label).orderBy(F.desc("total_sales"), F.asc_nulls_first("plan"))
 
 
 def worked_lead_rows(src: Sources, cfg: CampaignConfig, rows: DataFrame | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def disposition_report(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> Da
     """Called lead rows grouped by the label of each lead's best call."""
     worked = worked_lead_rows(src, cfg).select(
         "mobile", "label", "attempts", F.col("best_contacted").alias("contacted"), "sold")
-    return disposition_stats(worked, cfg.untyped_label)
+    return disposition_stats(worked, cfg.untyped_label).orderBy(F.desc("leads"), F.asc_nulls_first("label"))
 
 
 def lead_export(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG, ordered: bool = True,
@@ -135,7 +135,8 @@ def sales_coverage(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFr
     mobile of the period's assigned leads (any campaign, any phone length)."""
     in_range = filter_sales(src.sales, cfg.sales_start, cfg.sales_end, "sale_ts_alt")
     flagged = flag_membership(in_range, period_mobiles(src.leads, cfg.period), "sale_phone", "mobile", "in_base")
-    return coverage_by_plan(flagged, cfg.campaign_label, counted=F.col("sale_phone").isNotNull())
+    return (coverage_by_plan(flagged, cfg.campaign_label, counted=F.col("sale_phone").isNotNull())
+            .orderBy(F.desc("total_sales"), F.asc_nulls_first("plan")))
 
 
 def disposition_report_simple(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -147,7 +148,8 @@ def disposition_report_simple(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG
     worked = lookup_disposition(worked, collapse_taxonomy(src.dispositions), "left")
     sale_phones = distinct_keys(src.sales, "sale_phone", "mobile")
     worked = flag_membership(worked, sale_phones, "mobile", "mobile", "sold")
-    return disposition_stats(worked.withColumn("attempts", F.lit(1)), None)
+    return (disposition_stats(worked.withColumn("attempts", F.lit(1)), None)
+            .orderBy(F.desc("leads"), F.asc_nulls_first("label")))
 
 
 def _nest(df: DataFrame, sort_desc: str, name: str) -> DataFrame:
