@@ -34,6 +34,11 @@ def fold_literal(text: str) -> str:
     return text.upper().translate(str.maketrans(ACCENTED, PLAIN))
 
 
+def sql_text(text: str) -> str:
+    """A SQL string literal for `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def flag(c: str | Column) -> Column:
     """A 0/1 flag with NULL read as 0."""
     return F.coalesce(col_(c), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import METRIC_NAMES, OTHER_PLAN_GROUP, PLAN_GROUPS, REASON_RULES
-from leadflow.functions.expressions import flag, plan_group, safe_ratio, service_count
+from leadflow.functions.expressions import flag, plan_group, safe_ratio, service_count, sql_text
 from leadflow.operators.taxonomy import reason_column
 
 
@@ -36,41 +36,54 @@ def _sum0(expr: Column) -> Column:
     return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
 
 
-def metric_columns() -> dict[int, Column]:
-    """Aggregate expressions of the 31 metrics over enriched, reason-tagged leads."""
-    group = plan_group("plan")
-    effective = flag("effective") == 1
-    metrics: dict[int, Column] = {
-        1: F.count(F.lit(1)),
-        2: _sum0(flag("managed")),
-        3: _sum0(flag("contacted")),
-        4: _sum0(flag("effective")),
-        5: _count_if((flag("contacted") == 1) & (flag("effective") == 0)),
-        6: _count_if((flag("managed") == 1) & (flag("contacted") == 0)),
-        13: _count_if(F.col("sold")),
+def metric_sql() -> dict[int, str]:
+    """The 31 metrics as SQL aggregate expressions over enriched, reason-tagged
+    leads (flags NULL as 0; plan groups by exact text; reasons need effective)."""
+    mg, ct, ef = "coalesce(managed, 0)", "coalesce(contacted, 0)", "coalesce(effective, 0)"
+    group = ("CASE " + " ".join(f"WHEN plan IN ({', '.join(sql_text(c) for c in codes)}) THEN {sql_text(g)}"
+                                for g, codes in PLAN_GROUPS.items())
+             + f" ELSE {sql_text(OTHER_PLAN_GROUP)} END")
+    services = "coalesce(internet, 0) + coalesce(voice, 0) + coalesce(tv, 0)"
+    out = {
+        1: "count(1)",
+        2: f"coalesce(sum({mg}), 0)",
+        3: f"coalesce(sum({ct}), 0)",
+        4: f"coalesce(sum({ef}), 0)",
+        5: f"count_if({ct} = 1 AND {ef} = 0)",
+        6: f"count_if({mg} = 1 AND {ct} = 0)",
+        13: "count_if(coalesce(sold, false))",
     }
     slots = {"5116": (7, 8), "5143": (9, 10), OTHER_PLAN_GROUP: (11, 12)}
-    for name, (households, services) in slots.items():
-        in_group = F.col("sold") & (group == F.lit(name))
-        metrics[households] = _count_if(in_group & (F.col("internet") == 1))
-        metrics[services] = _sum0(F.when(in_group, service_count()).otherwise(F.lit(0)))
+    for name, (households, svc) in slots.items():
+        in_group = f"coalesce(sold, false) AND ({group}) = {sql_text(name)}"
+        out[households] = f"count_if({in_group} AND coalesce(internet = 1, false))"
+        out[svc] = f"coalesce(sum(CASE WHEN {in_group} THEN {services} ELSE 0 END), 0)"
     for m in REASON_RULES:
-        metrics[m] = _count_if(effective & F.col(reason_column(m)))
-    return metrics
+        out[m] = f"count_if({ef} = 1 AND coalesce({reason_column(m)}, false))"
+    return out
+
+
+def metric_columns() -> dict[int, Column]:
+    """Aggregate columns of the 31 metrics, as bigint."""
+    return {m: F.expr(f"CAST({e} AS BIGINT)") for m, e in metric_sql().items()}
 
 
 def dashboard_wide(enriched: DataFrame) -> DataFrame:
     """One row with bigint columns m1..m31; an empty input gives zeros."""
     cols = metric_columns()
-    return enriched.agg(*[cols[m].cast("long").alias(f"m{m}") for m in sorted(cols)])
+    return enriched.agg(*[cols[m].alias(f"m{m}") for m in sorted(cols)])
+
+
+def _inline(rows: list[str]) -> Column:
+    return F.expr(f"inline(array({', '.join(rows)}))")
 
 
-def unpivot_metrics(wide: DataFrame) -> DataFrame:
-    """The wide metric row as 31 (metric_id, metric, value) rows in catalogue order."""
-    entries = [F.struct(F.lit(m).cast("int").alias("metric_id"), F.lit(name).alias("metric"),
-                        F.coalesce(F.col(f"m{m}"), F.lit(0)).cast("long").alias("value"))
-               for m, name in METRIC_NAMES.items()]
-    return wide.select(F.inline(F.array(*entries)))
+def unpivot_metrics(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide metric row as 31 (metric_id, metric, value) rows in catalogue order;
+    `keep` columns are repeated on every row."""
+    return wide.select(*keep, _inline([
+        f"named_struct('metric_id', {m}, 'metric', {sql_text(name)}, 'value', CAST(coalesce(m{m}, 0) AS BIGINT))"
+        for m, name in METRIC_NAMES.items()]))
 
 
 def pivot_metrics(long: DataFrame) -> DataFrame:
@@ -96,13 +109,12 @@ FUNNEL_COLUMNS = ("delivered", "managed", "contacted", "effective",
 def funnel_counts(enriched: DataFrame) -> DataFrame:
     """Metrics 1-6 as one row with named columns."""
     cols = metric_columns()
-    return enriched.agg(*[cols[m].cast("long").alias(name) for m, name in zip(range(1, 7), FUNNEL_COLUMNS)])
+    return enriched.agg(*[cols[m].alias(name) for m, name in zip(range(1, 7), FUNNEL_COLUMNS)])
 
 
 def sales_by_plan_group(enriched: DataFrame) -> DataFrame:
     """Households and services per plan group, plus all sold leads (services NULL)."""
-    wide = enriched.agg(*[c.cast("long").alias(f"m{m}") for m, c in metric_columns().items()
-                          if 7 <= m <= 13])
+    wide = enriched.agg(*[c.alias(f"m{m}") for m, c in metric_columns().items() if 7 <= m <= 13])
     rows = [F.struct(F.lit(g).alias("plan_group"), F.col(f"m{h}").alias("households"),
                      F.col(f"m{s}").alias("services"))
             for g, (h, s) in {"5116": (7, 8), "5143": (9, 10), OTHER_PLAN_GROUP: (11, 12)}.items()]
@@ -114,10 +126,10 @@ def sales_by_plan_group(enriched: DataFrame) -> DataFrame:
 def reason_counts(enriched: DataFrame) -> DataFrame:
     """Effective contacts per no-sale reason 14-31, zero counts kept."""
     cols = metric_columns()
-    wide = enriched.agg(*[cols[m].cast("long").alias(f"m{m}") for m in REASON_RULES])
-    entries = [F.struct(F.lit(m).cast("int").alias("metric_id"), F.lit(METRIC_NAMES[m]).alias("metric"),
-                        F.col(f"m{m}").alias("leads")) for m in REASON_RULES]
-    return wide.select(F.inline(F.array(*entries)))
+    wide = enriched.agg(*[cols[m].alias(f"m{m}") for m in REASON_RULES])
+    return wide.select(_inline([
+        f"named_struct('metric_id', {m}, 'metric', {sql_text(METRIC_NAMES[m])}, 'leads', m{m})"
+        for m in REASON_RULES]))
 
 
 def coverage_by_plan(flagged: DataFrame, label: str, counted: Column | None = None,

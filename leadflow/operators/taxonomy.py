@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import REASON_RULES
-from leadflow.functions.expressions import fold_literal, fold_text
+from leadflow.functions.expressions import ACCENTED, PLAIN, fold_literal, fold_text, sql_text
 
 # A lookup table is broadcast only below this many rows; above it the join
 # shuffles like any other.
@@ -19,16 +21,29 @@ def collapse_taxonomy(dispositions: DataFrame) -> DataFrame:
         F.max("label").alias("label"), F.max("contact_type").alias("contact_type"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it is small."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
+    """Mark a lookup for broadcast only after checking that it is small.
+
+    `bound_by` is a frame with at least as many rows as `df` (e.g. the raw table
+    a per-key aggregate comes from); counting it needs no shuffle. The check
+    reads at most `max_rows + 1` rows and is remembered per frame.
+    """
+    probe = df if bound_by is None else bound_by
+    small = _CHECKED.get(probe)
+    if small is None:
+        small = probe.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[probe] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup_disposition(df: DataFrame, taxonomy: DataFrame, how: str = "left",
                        cols: tuple[str, ...] = ("label",)) -> DataFrame:
     """Attach taxonomy columns by status. `taxonomy` is already collapsed."""
-    return df.join(bounded_broadcast(taxonomy.select("status", *cols)), "status", how)
+    return df.join(bounded_broadcast(taxonomy.select("status", *cols), bound_by=taxonomy), "status", how)
 
 
 def reason_test(metric_id: int, label: str = "label") -> F.Column:
@@ -46,8 +61,19 @@ def reason_column(metric_id: int) -> str:
     return f"r{metric_id}"
 
 
+def reason_sql(metric_id: int, folded: str) -> str:
+    """The reason test as a SQL expression over an already folded label column."""
+    mode, texts = REASON_RULES[metric_id]
+    tests = [f"contains({folded}, {sql_text(fold_literal(t))})" for t in texts]
+    return "coalesce(" + (" AND " if mode == "all" else " OR ").join(tests) + ", false)"
+
+
 def tag_reasons(taxonomy: DataFrame) -> DataFrame:
-    """One boolean column per no-sale reason, plus `reasons`: the ids met, ascending."""
-    tagged = taxonomy.withColumns({reason_column(m): reason_test(m) for m in REASON_RULES})
-    ids = F.array(*[F.when(F.col(reason_column(m)), F.lit(m)) for m in sorted(REASON_RULES)])
-    return tagged.withColumn("reasons", F.filter(ids, lambda x: x.isNotNull()))
+    """One boolean column per no-sale reason, plus `reasons`: the ids met, ascending.
+
+    The label is folded once; the eighteen tests are plain SQL expressions over it.
+    """
+    folded = taxonomy.withColumn("__fl", F.expr(f"translate(upper(label), '{ACCENTED}', '{PLAIN}')"))
+    ids = ", ".join(f"CASE WHEN {reason_column(m)} THEN {m} END" for m in sorted(REASON_RULES))
+    tagged = folded.select("*", *[F.expr(reason_sql(m, "__fl")).alias(reason_column(m)) for m in REASON_RULES])
+    return tagged.select("*", F.expr(f"filter(array({ids}), x -> x IS NOT NULL)").alias("reasons")).drop("__fl")

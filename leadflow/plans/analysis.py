@@ -30,7 +30,7 @@ def _dedupe_dialer(log: DataFrame) -> DataFrame:
 
 
 def _taxonomy(src: Sources, *cols: str) -> DataFrame:
-    return bounded_broadcast(collapse_taxonomy(src.dispositions).select("status", *cols))
+    return bounded_broadcast(collapse_taxonomy(src.dispositions).select("status", *cols), bound_by=src.dispositions)
 
 
 # ---------------------------------------------------------------- funnels
@@ -454,7 +454,8 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
         return _repeated_rows(df, copy_key).select(F.lit(table).alias("table_name"),
                                          F.lit("repeated_row").alias("check"), "rows")
 
-    att = src.attempts.join(bounded_broadcast(known), F.col("status") == F.col("__known"), "left")
+    att = src.attempts.join(bounded_broadcast(known, bound_by=src.dispositions),
+                            F.col("status") == F.col("__known"), "left")
     parts = [
         checks(src.leads, "lead_assignments", {
             "phone_not_10_bytes": ~valid_phone("phone", cfg.phone_length),
@@ -481,7 +482,7 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
 
 def unknown_statuses(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statuses used by attempts or the dialer log that the taxonomy lacks."""
-    known = bounded_broadcast(src.dispositions.select("status").distinct())
+    known = bounded_broadcast(src.dispositions.select("status").distinct(), bound_by=src.dispositions)
 
     def unknown(df: DataFrame, source: str) -> DataFrame:
         return (df.where(F.col("status").isNotNull()).join(known, "status", "left_anti")

@@ -17,7 +17,7 @@ from leadflow.functions.expressions import period_of, valid_phone
 from leadflow.operators.attribution import SALE_VALUES, filter_sales
 from leadflow.operators.calls import best_call_order, filter_calls, top_per_key
 from leadflow.operators.leads import filter_leads
-from leadflow.operators.metrics import enrich_leads, metric_columns
+from leadflow.operators.metrics import metric_columns, unpivot_metrics
 from leadflow.plans.reports import campaign_dashboard, disposition_report, sales_origin, tagged_taxonomy
 from leadflow.sources.storage import path_exists
 from leadflow.sources.tables import Sources
@@ -103,11 +103,8 @@ def dashboard_by_period(src: Sources, periods: DataFrame, cfg: CampaignConfig =
                      .join(sold.withColumn("sold", F.lit(True)), ["period", "phone"], "left")
                      .withColumn("sold", F.coalesce(F.col("sold"), F.lit(False))))
     cols = metric_columns()
-    wide = enriched.groupBy("period").agg(*[cols[m].cast("long").alias(f"m{m}") for m in sorted(cols)])
-    entries = [F.struct(F.lit(m).cast("int").alias("metric_id"), F.lit(name).alias("metric"),
-                        F.coalesce(F.col(f"m{m}"), F.lit(0)).cast("long").alias("value"))
-               for m, name in METRIC_NAMES.items()]
-    return periods.join(wide, "period", "left").select("period", F.inline(F.array(*entries)))
+    wide = enriched.groupBy("period").agg(*[cols[m].alias(f"m{m}") for m in sorted(cols)])
+    return unpivot_metrics(periods.join(wide, "period", "left"), keep=("period",))
 
 
 def backfill_periods(spark: SparkSession, src: Sources, out: str, cfg: CampaignConfig = DEFAULT_CONFIG,

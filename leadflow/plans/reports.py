@@ -35,7 +35,8 @@ def month_calls(src: Sources, cfg: CampaignConfig) -> DataFrame:
 def tagged_taxonomy(src: Sources) -> DataFrame:
     """Collapsed taxonomy with one boolean per no-sale reason, ready to broadcast."""
     tax = tag_reasons(collapse_taxonomy(src.dispositions))
-    return bounded_broadcast(tax.select("status", "label", *[reason_column(m) for m in REASON_RULES]))
+    return bounded_broadcast(tax.select("status", "label", *[reason_column(m) for m in REASON_RULES]),
+                             bound_by=src.dispositions)
 
 
 def enriched_leads(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,7 +83,7 @@ def worked_lead_rows(src: Sources, cfg: CampaignConfig, rows: DataFrame | None =
     attempts = count_attempts(calls).withColumnRenamed("phone", "mobile")
     worked = rows.join(best, "mobile", "inner").join(attempts, "mobile", "left")
     tax = collapse_taxonomy(src.dispositions).select(F.col("status").alias("best_status"), "label")
-    worked = worked.join(bounded_broadcast(tax), "best_status", "left")
+    worked = worked.join(bounded_broadcast(tax, bound_by=src.dispositions), "best_status", "left")
     sold = sold_mobile_pairs(src.sales, src.leads, cfg, rows).withColumn("sold", F.lit(True))
     return (worked.join(sold, ["campaign", "mobile"], "left")
                   .withColumn("sold", F.coalesce(F.col("sold"), F.lit(False))))

@@ -100,8 +100,8 @@ def hourly_dialer_counts(spark: SparkSession, location: str, target: str, checkp
     holds one row per (campaign, hour), and each batch rewrites that small table.
     """
     from pyspark.sql import types as T
-    tax = bounded_broadcast(collapse_taxonomy(read_source(spark, "dispositions", location))
-                            .select("status", "contact_type"))
+    raw = read_source(spark, "dispositions", location)
+    tax = bounded_broadcast(collapse_taxonomy(raw).select("status", "contact_type"), bound_by=raw)
     long_eff = F.coalesce((F.col("contact_type") == F.lit(cfg.effective_type))
                           & (F.coalesce(F.col("duration_s"), F.lit(0)) >= cfg.min_duration_s), F.lit(False))
     counts = (_stream(spark, location, "dialer_log", max_files).dropDuplicates(["log_id"])
