@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from leadflow import jobs
 from leadflow.config import DEFAULT_CONFIG
+from leadflow.session import apply_recommended
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"leadflow-{args.job}").getOrCreate()
+    apply_recommended(spark)
     cfg = DEFAULT_CONFIG.for_period(args.period)
     df = getattr(jobs, args.job)(spark, args.source_dir, cfg)
     if args.out:

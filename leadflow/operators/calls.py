@@ -19,6 +19,16 @@ def filter_calls(attempts: DataFrame, period: str, campaign: str) -> DataFrame:
     )
 
 
+def calls_for_leads(calls: DataFrame, leads: DataFrame, on: str = "phone") -> DataFrame:
+    """Attempts whose phone is a lead phone, as a semi-join (no lead column kept).
+
+    The reports rank attempts first and join afterwards, because the partial
+    top-1 limit makes the ranking cheaper than shuffling every attempt for a
+    semi-join; this is for callers who want the attempts themselves.
+    """
+    return calls.join(leads.select(F.col(on).alias("phone")).distinct(), "phone", "left_semi")
+
+
 def dedupe_attempts(attempts: DataFrame) -> DataFrame:
     """One row per attempt id; rows sharing a call_id are copies of one attempt."""
     return attempts.dropDuplicates(["call_id"])

@@ -153,8 +153,11 @@ def disposition_report_simple(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG
             .orderBy(F.desc("leads"), F.asc_nulls_first("label")))
 
 
-def _nest(df: DataFrame, sort_desc: str, name: str) -> DataFrame:
-    """A small report as one ordered array of records (largest `sort_desc` first)."""
+def nest_rows(df: DataFrame, sort_desc: str, name: str) -> DataFrame:
+    """A small report as one ordered array of records (largest `sort_desc` first).
+
+    Only for reports with few rows (one per plan or label): the array is one value.
+    """
     fields = [F.col(c) for c in df.columns]
     keyed = F.struct((-F.col(sort_desc)).alias("__k"), *fields)
     return df.agg(F.transform(F.array_sort(F.collect_list(keyed)),
@@ -177,6 +180,6 @@ def dashboard_payload(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG,
         F.col("m14").alias(PAYLOAD_KEYS[14]),
         F.struct(*[F.col(f"m{m}").alias(key) for m, key in BREAKDOWN_KEYS.items()]).alias("noVentaDesglose"),
     )
-    origin = _nest(sales_origin(src, cfg), "total_sales", "origenVentas")
-    detail = _nest(disposition_report(src, cfg), "leads", "detalleTipificacion")
+    origin = nest_rows(sales_origin(src, cfg), "total_sales", "origenVentas")
+    detail = nest_rows(disposition_report(src, cfg), "leads", "detalleTipificacion")
     return doc.crossJoin(origin).crossJoin(detail)
