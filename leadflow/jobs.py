@@ -258,7 +258,8 @@ def sampled_quality_audit(spark: SparkSession, source_dir: str, cfg: CampaignCon
                           rate: float = 0.02, seed: int = 7) -> DataFrame:
     """A reproducible 2% sample of long effective calls with an agent, for review."""
     src = _src(spark, source_dir)
-    calls = an.dialer_calls_in_range(src, cfg).where(F.col("agent_user").isNotNull()).dropDuplicates(["log_id"])
+    calls = (an.dialer_calls_in_range(src, cfg).where(F.col("agent_user").isNotNull())
+             .select("log_id", "agent_user", "phone", "status", "duration_s", "call_ts").distinct())
     typed = calls.join(_collapse(src.dispositions).select("status", "contact_type"), "status", "left")
     cands = typed.where(dl.is_long_effective("contact_type", cfg.effective_type, cfg.min_duration_s))
     return sketches.bernoulli_sample(cands, "log_id", rate, seed).select(

@@ -29,9 +29,15 @@ def calls_for_leads(calls: DataFrame, leads: DataFrame, on: str = "phone") -> Da
     return calls.join(leads.select(F.col(on).alias("phone")).distinct(), "phone", "left_semi")
 
 
-def dedupe_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt id; rows sharing a call_id are copies of one attempt."""
-    return attempts.dropDuplicates(["call_id"])
+def dedupe_attempts(attempts: DataFrame, *cols: str) -> DataFrame:
+    """One row per attempt id; rows sharing a call_id are copies of one attempt.
+
+    Because copies are identical, a plain `distinct` over the needed columns
+    (call_id among them) gives one row per id; it plans as a hash aggregate on
+    the row itself, cheaper than keeping the first value of every column.
+    """
+    keep = ["call_id", *[c for c in cols if c != "call_id"]] if cols else attempts.columns
+    return attempts.select(*keep).distinct()
 
 
 def count_attempts(calls: DataFrame) -> DataFrame:

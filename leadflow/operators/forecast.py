@@ -15,7 +15,8 @@ from leadflow.functions.expressions import flag
 
 def daily_history(attempts: DataFrame) -> DataFrame:
     """Attempts and effective contacts per (campaign, day), one row per attempt id."""
-    return (attempts.dropDuplicates(["call_id"]).where(F.col("call_ts").isNotNull())
+    return (attempts.select("call_id", "campaign", "call_ts", "effective").distinct()
+            .where(F.col("call_ts").isNotNull())
             .groupBy("campaign", F.to_date("call_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("attempts"), F.sum(flag("effective")).alias("effective")))
 

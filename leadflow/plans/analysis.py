@@ -24,9 +24,11 @@ from leadflow.plans.reports import effective_contacts, enriched_leads, lead_expo
 from leadflow.sources.tables import Sources
 
 
-def _dedupe_dialer(log: DataFrame) -> DataFrame:
-    """One row per dialer log id; rows sharing a log_id are copies."""
-    return log.dropDuplicates(["log_id"])
+def _dedupe_dialer(log: DataFrame, *cols: str) -> DataFrame:
+    """One row per dialer log id; rows sharing a log_id are identical copies,
+    so a `distinct` over the needed columns (log_id among them) is enough."""
+    keep = ["log_id", *[c for c in cols if c != "log_id"]] if cols else log.columns
+    return log.select(*keep).distinct()
 
 
 def _taxonomy(src: Sources, *cols: str) -> DataFrame:
@@ -228,7 +230,7 @@ def attempts_to_first_contact(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG
     number dialled millions of times is reduced map-side instead of landing in
     one task.
     """
-    calls = dedupe_attempts(month_calls(src, cfg)).select(
+    calls = dedupe_attempts(month_calls(src, cfg), "phone", "contacted", "call_ts").select(
         "phone", "contacted", F.struct("call_ts", "call_id").alias("pos"))
     firsts = calls.groupBy("phone").agg(
         F.count(F.lit(1)).alias("total_attempts"),
@@ -245,7 +247,7 @@ def attempts_to_first_contact(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG
 
 def lead_call_history(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per dialled phone, the ordered array of its attempt statuses."""
-    calls = dedupe_attempts(month_calls(src, cfg))
+    calls = dedupe_attempts(month_calls(src, cfg), "phone", "call_ts", "status")
     ordered = F.array_sort(F.collect_list(F.struct("call_ts", "call_id", "status")))
     return calls.groupBy("phone").agg(
         F.transform(ordered, lambda r: r["status"]).alias("statuses"),
@@ -255,27 +257,29 @@ def lead_call_history(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> Dat
 def status_transition_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """How often one status follows another in consecutive attempts on a phone.
 
-    Each phone's attempts are cut into hourly chunks: transitions inside a chunk
-    come from a window over (phone, hour), and the transition between two
-    consecutive chunks from a window over the chunks' first and last statuses.
-    A heavily dialled number is thus spread over many tasks, and the result is
-    the same as ordering all of its attempts at once.
+    Each phone's attempts are cut into hourly chunks and ordered inside each
+    chunk by one window over (phone, hour); that gives every transition inside
+    a chunk. The first and last attempt of each chunk (at most two rows per
+    chunk) are then ordered per phone to give the transitions across chunks. A
+    heavily dialled number is spread over many tasks, and the counts equal
+    those of ordering all of its attempts at once.
     """
-    calls = dedupe_attempts(month_calls(src, cfg)).select(
+    calls = dedupe_attempts(month_calls(src, cfg), "phone", "status", "call_ts").select(
         "phone", "status", F.struct("call_ts", "call_id").alias("pos"),
         F.date_trunc("hour", "call_ts").alias("chunk"))
     inside_w = Window.partitionBy("phone", "chunk").orderBy("pos")
-    inside = (calls.withColumn("from_status", F.lag("status").over(inside_w))
-                   .withColumn("__n", F.row_number().over(inside_w))
-                   .where(F.col("__n") > 1)
-                   .select("from_status", F.col("status").alias("to_status")))
-    chunks = calls.groupBy("phone", "chunk").agg(
-        F.min_by("status", "pos").alias("first_status"), F.max_by("status", "pos").alias("last_status"))
-    across_w = Window.partitionBy("phone").orderBy("chunk")
-    across = (chunks.withColumn("from_status", F.lag("last_status").over(across_w))
-                    .withColumn("__n", F.row_number().over(across_w))
-                    .where(F.col("__n") > 1)
-                    .select("from_status", F.col("first_status").alias("to_status")))
+    ranked = calls.select(
+        "phone", "status", "pos",
+        F.lag("status").over(inside_w).alias("from_status"),
+        F.row_number().over(inside_w).alias("__n"),
+        F.lead("pos").over(inside_w).isNull().alias("__last"))
+    inside = ranked.where(F.col("__n") > 1).select("from_status", F.col("status").alias("to_status"))
+    across_w = Window.partitionBy("phone").orderBy("pos")
+    edges = (ranked.where((F.col("__n") == 1) | F.col("__last"))
+                   .select("status", "__n", F.lag("status").over(across_w).alias("from_status"),
+                           F.row_number().over(across_w).alias("__m")))
+    across = edges.where((F.col("__n") == 1) & (F.col("__m") > 1)).select(
+        "from_status", F.col("status").alias("to_status"))
     return inside.unionByName(across).groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"))
 
@@ -291,7 +295,8 @@ def disposition_trend_daily(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG)
 
 def hourly_contact_rate(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contact and effective-contact rates by ISO weekday and hour of day."""
-    calls = dedupe_attempts(src.attempts.where(F.col("campaign") == F.lit(cfg.call_campaign)))
+    calls = dedupe_attempts(src.attempts.where(F.col("campaign") == F.lit(cfg.call_campaign)),
+                            "call_ts", "contacted", "effective")
     agg = calls.groupBy((F.weekday("call_ts") + 1).cast("int").alias("weekday"),
                         F.hour("call_ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -305,7 +310,7 @@ def hourly_contact_rate(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> D
 
 def heavy_dialled_phones(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG, top: int = 20) -> DataFrame:
     """The `top` most dialled numbers over all attempts, with their share of all attempts."""
-    calls = dedupe_attempts(src.attempts.where(F.col("phone").isNotNull()))
+    calls = dedupe_attempts(src.attempts.where(F.col("phone").isNotNull()), "phone")
     per_phone = calls.groupBy("phone").agg(F.count(F.lit(1)).alias("attempts"))
     total = calls.agg(F.count(F.lit(1)).alias("__total"))
     ranked = per_phone.orderBy(F.desc("attempts"), F.asc("phone")).limit(top)
@@ -316,9 +321,9 @@ def heavy_dialled_phones(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG, top
 def call_source_reconciliation(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per day, booked attempts against raw dialer calls, and the phones in each."""
     att = dedupe_attempts(src.attempts.where((F.col("campaign") == F.lit(cfg.call_campaign))
-                                             & F.col("phone").isNotNull()))
+                                             & F.col("phone").isNotNull()), "phone", "call_ts")
     log = _dedupe_dialer(src.dialer.where((F.col("campaign_id") == F.lit(cfg.dialer_campaign))
-                                          & F.col("phone").isNotNull()))
+                                          & F.col("phone").isNotNull()), "phone", "call_ts")
     att = att.select(F.to_date("call_ts").alias("day"), "phone")
     log = log.select(F.to_date("call_ts").alias("day"), "phone")
     counts = (att.groupBy("day").agg(F.count(F.lit(1)).alias("attempts"))
@@ -361,7 +366,8 @@ def long_effective_calls(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
 
 def agent_performance(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Calls, effective and long effective contacts and handling time per agent."""
-    calls = _dedupe_dialer(dialer_calls_in_range(src, cfg).where(F.col("agent_user").isNotNull()))
+    calls = _dedupe_dialer(dialer_calls_in_range(src, cfg).where(F.col("agent_user").isNotNull()),
+                           "agent_user", "status", "duration_s")
     typed = calls.join(_taxonomy(src, "contact_type"), "status", "left")
     effective = F.coalesce(F.col("contact_type") == F.lit(cfg.effective_type), F.lit(False))
     return typed.groupBy("agent_user").agg(
@@ -375,7 +381,8 @@ def agent_performance(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> Dat
 
 def handling_time_by_contact_type(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Call counts and handling time per (contact type, label) over the whole log."""
-    typed = _dedupe_dialer(src.dialer).join(_taxonomy(src, "contact_type", "label"), "status", "left")
+    typed = _dedupe_dialer(src.dialer, "status", "duration_s").join(
+        _taxonomy(src, "contact_type", "label"), "status", "left")
     return typed.groupBy("contact_type", "label").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count("duration_s").alias("timed_calls"),
@@ -425,54 +432,48 @@ def export_control_totals(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
 # ---------------------------------------------------------------- data quality
 
 
-def _repeated_rows(df: DataFrame, copy_key: str | None = None) -> DataFrame:
-    """Rows beyond the first of each group of identical rows, as one count.
+def _table_checks(df: DataFrame, table: str, tests: dict[str, F.Column], copy_key: str | None = None) -> DataFrame:
+    """Failing-row counts of one table, plus its repeated rows, in one pass.
 
-    When rows sharing `copy_key` are known to be copies of one row (and the key
-    is never NULL), only that key is shuffled instead of every column.
+    Rows are grouped by `copy_key` when rows sharing it are known copies (only
+    the key and the 0/1 flags are shuffled), otherwise by every column; each
+    group then counts its size times its flags, and its size minus one as
+    repeats.
     """
-    cols = [copy_key] if copy_key else df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-              .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("rows")))
+    keys = [copy_key] if copy_key else [c for c in df.columns if not c.startswith("__")]
+    flagged = df.select(*keys, *[F.coalesce(t, F.lit(False)).cast("int").alias(n) for n, t in tests.items()])
+    groups = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), *[F.max(n).alias(n) for n in tests])
+    totals = groups.agg(*[F.coalesce(F.sum(F.col("__n") * F.col(n)), F.lit(0)).cast("long").alias(n) for n in tests],
+                        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+    names = [*tests, "repeated_row"]
+    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("check"), F.col(n).alias("rows"))
+               for n in names]
+    return totals.select(F.inline(F.array(*entries)))
 
 
 def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Failing-row counts per (table, check) over the raw sources; zeros listed.
 
-    Attempt and dialer rows that share their id are copies of one row, so their
-    repeats are counted by id; the small tables are grouped on every column.
+    Every table is read once. Attempt and dialer rows that share their id are
+    copies of one row, so they are grouped by id; the small tables by every column.
     """
     known = collapse_taxonomy(src.dispositions).select(F.col("status").alias("__known"), F.lit(True).alias("__k"))
-
-    def checks(df: DataFrame, table: str, tests: dict[str, F.Column]) -> DataFrame:
-        agg = df.agg(*[F.count_if(F.coalesce(t, F.lit(False))).alias(n) for n, t in tests.items()])
-        entries = [F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("check"),
-                            F.col(n).cast("long").alias("rows")) for n in tests]
-        return agg.select(F.inline(F.array(*entries)))
-
-    def repeats(df: DataFrame, table: str, copy_key: str | None = None) -> DataFrame:
-        return _repeated_rows(df, copy_key).select(F.lit(table).alias("table_name"),
-                                         F.lit("repeated_row").alias("check"), "rows")
-
     att = src.attempts.join(bounded_broadcast(known, bound_by=src.dispositions),
                             F.col("status") == F.col("__known"), "left")
     parts = [
-        checks(src.leads, "lead_assignments", {
+        _table_checks(src.leads, "lead_assignments", {
             "phone_not_10_bytes": ~valid_phone("phone", cfg.phone_length),
             "doc_id_null": F.col("doc_id").isNull()}),
-        repeats(src.leads, "lead_assignments"),
-        checks(att, "dial_attempts", {
+        _table_checks(att, "dial_attempts", {
             "phone_null": F.col("phone").isNull(),
             "status_unknown": F.col("status").isNotNull() & F.col("__k").isNull(),
-            "period_mismatch": F.col("period") != period_of("call_ts")}),
-        repeats(src.attempts, "dial_attempts", "call_id"),
-        checks(src.dialer, "dialer_log", {
-            "phone_null": F.col("phone").isNull(), "duration_null": F.col("duration_s").isNull()}),
-        repeats(src.dialer, "dialer_log", "log_id"),
-        checks(src.sales, "home_sales", {
+            "period_mismatch": F.col("period") != period_of("call_ts")}, copy_key="call_id"),
+        _table_checks(src.dialer, "dialer_log", {
+            "phone_null": F.col("phone").isNull(), "duration_null": F.col("duration_s").isNull()},
+            copy_key="log_id"),
+        _table_checks(src.sales, "home_sales", {
             "sale_phone_null": F.col("sale_phone").isNull(),
             "sale_phone_not_10_bytes": ~valid_phone("sale_phone", cfg.phone_length)}),
-        repeats(src.sales, "home_sales"),
     ]
     out = parts[0]
     for p in parts[1:]:
