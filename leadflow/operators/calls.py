@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.functions.expressions import flag
 
@@ -70,9 +71,58 @@ def best_call_order() -> list:
     ]
 
 
-def best_call(calls: DataFrame) -> DataFrame:
-    """The best attempt per phone, with its status, flags, priority and time."""
-    return top_per_key(calls.select(*CALL_COLUMNS), "phone", best_call_order())
+def ntz_micros(c: str) -> F.Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, computed from its
+    own fields so that no session time zone (or its daylight-saving gaps) enters."""
+    ts = F.col(c)
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
+            + F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+
+
+# (column, descending, nulls first) triples; descending needs a numeric or timestamp column.
+BEST_CALL_KEYS = (("priority", False, True), ("call_ts", True, False), ("status", False, True),
+                  ("managed", False, True), ("contacted", False, True), ("effective", False, True))
+LATEST_CALL_KEYS = (("call_ts", True, False), ("status", False, True), ("duration_s", False, True))
+
+
+def _order_struct(df: DataFrame, keys, payload: list[str]) -> F.Column:
+    fields = []
+    for i, (name, descending, nulls_first) in enumerate(keys):
+        col = F.col(name)
+        fields.append((col.isNotNull() if nulls_first else col.isNull()).alias(f"n{i}"))
+        if descending:
+            is_ts = isinstance(df.schema[name].dataType, (T.TimestampNTZType, T.TimestampType))
+            value = -(ntz_micros(name) if is_ts else col.cast("long"))
+        else:
+            value = col
+        fields.append(value.alias(f"v{i}"))
+    fields += [F.col(c).alias(f"p_{c}") for c in payload]
+    return F.struct(*fields)
+
+
+def first_per_key(df: DataFrame, keys: list[str], order, payload: list[str],
+                  count_as: str | None = None) -> DataFrame:
+    """The first row per key under `order`, as an aggregate: the minimum of one
+    struct that encodes the order, then the row's values.
+
+    The aggregate is partial before the shuffle, so a key with millions of rows
+    (a heavily dialled number) reaches the reducer as one row per map task, and
+    `count_as` adds the key's row count in the same pass.
+    """
+    aggs = [F.min(_order_struct(df, order, payload)).alias("__first")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"__first.p_{c}").alias(c) for c in payload],
+                      *([count_as] if count_as else []))
+
+
+def best_call(calls: DataFrame, keys: tuple[str, ...] = ("phone",), count_as: str | None = None) -> DataFrame:
+    """The best attempt per phone, with its status, flags, priority and time;
+    optionally the phone's number of attempts in the same pass."""
+    payload = [c for c in CALL_COLUMNS if c not in keys]
+    return first_per_key(calls, list(keys), BEST_CALL_KEYS, payload, count_as)
 
 
 def contact_stage(has_call: str = "has_call") -> F.Column:

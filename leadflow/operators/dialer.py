@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.calls import top_per_key
+from leadflow.operators.calls import LATEST_CALL_KEYS, first_per_key
 
 
 def filter_dialer_log(log: DataFrame, start: dt.datetime, end: dt.datetime, campaign_id: str) -> DataFrame:
@@ -21,11 +21,8 @@ def filter_dialer_log(log: DataFrame, start: dt.datetime, end: dt.datetime, camp
 
 def latest_call(calls: DataFrame) -> DataFrame:
     """The latest call per non-NULL phone; ties by status then duration, NULL first."""
-    return top_per_key(
-        calls.where(F.col("phone").isNotNull()).select("phone", "status", "duration_s", "call_ts"),
-        "phone",
-        [F.desc_nulls_last("call_ts"), F.asc_nulls_first("status"), F.asc_nulls_first("duration_s")],
-    )
+    return first_per_key(calls.where(F.col("phone").isNotNull()), ["phone"], LATEST_CALL_KEYS,
+                         ["status", "duration_s", "call_ts"])
 
 
 def is_long_effective(contact_type: str, effective_type: str, min_s: int) -> F.Column:

@@ -16,7 +16,7 @@ from leadflow.config import CampaignConfig, DEFAULT_CONFIG, REASON_RULES
 from leadflow.functions.expressions import flag, period_of, plan_group, safe_ratio, service_count, valid_phone
 from leadflow.operators.attribution import (attribute_sales, match_by_document, match_by_phone, month_sales,
                                             unmatched_sales)
-from leadflow.operators.calls import best_call, best_call_order, count_attempts, dedupe_attempts, top_per_key
+from leadflow.operators.calls import CALL_COLUMNS, best_call, count_attempts, dedupe_attempts
 from leadflow.operators.dialer import filter_dialer_log, is_long_effective, latest_call
 from leadflow.operators.leads import campaign_lead_rows, campaign_leads, distinct_keys, filter_leads
 from leadflow.operators.taxonomy import bounded_broadcast, collapse_taxonomy, lookup_disposition
@@ -50,9 +50,8 @@ def funnel_by_period_campaign(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG
     groups = rows.select("period", "campaign").distinct()
     leads = rows.where(valid_phone("phone", cfg.phone_length)).select("period", "campaign", "phone").distinct()
     calls = src.attempts.where((F.col("campaign") == F.lit(cfg.call_campaign)) & F.col("phone").isNotNull())
-    best = top_per_key(calls.select("period", "phone", "priority", "call_ts", "status",
-                                    "managed", "contacted", "effective"),
-                       ["period", "phone"], best_call_order()).drop("priority", "call_ts", "status")
+    best = best_call(calls.select("period", *CALL_COLUMNS), keys=("period", "phone")).select(
+        "period", "phone", "managed", "contacted", "effective")
     counted = (leads.join(best, ["period", "phone"], "left")
                     .groupBy("period", "campaign")
                     .agg(F.count(F.lit(1)).alias("leads"),

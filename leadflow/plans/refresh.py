@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadflow.config import CampaignConfig, DEFAULT_CONFIG, METRIC_NAMES
 from leadflow.functions.expressions import period_of, valid_phone
 from leadflow.operators.attribution import SALE_VALUES, filter_sales
-from leadflow.operators.calls import best_call_order, filter_calls, top_per_key
+from leadflow.operators.calls import CALL_COLUMNS, best_call, filter_calls
 from leadflow.operators.leads import filter_leads
 from leadflow.operators.metrics import metric_columns, unpivot_metrics
 from leadflow.plans.reports import campaign_dashboard, disposition_report, sales_origin, tagged_taxonomy
@@ -85,8 +85,7 @@ def dashboard_by_period(src: Sources, periods: DataFrame, cfg: CampaignConfig =
     leads = rows.groupBy("period", "phone").agg(F.max("doc_id").alias("doc_id"))
     calls = (src.attempts.where((F.col("campaign") == F.lit(cfg.call_campaign)) & F.col("phone").isNotNull())
              .join(periods, "period", "left_semi"))
-    best = top_per_key(calls.select("period", "phone", "status", "managed", "contacted", "effective",
-                                    "priority", "call_ts"), ["period", "phone"], best_call_order())
+    best = best_call(calls.select("period", *CALL_COLUMNS), keys=("period", "phone"))
     month_end = F.last_day("sale_ts").cast("timestamp_ntz")
     sales = (src.sales.where(F.col("sale_ts").isNotNull() & (F.col("sale_ts") <= month_end))
              .withColumn("period", period_of("sale_ts")).join(periods, "period", "left_semi"))

@@ -76,12 +76,11 @@ def worked_lead_rows(src: Sources, cfg: CampaignConfig, rows: DataFrame | None =
     given, in which case sales are credited per campaign."""
     rows = campaign_lead_rows(src.leads, cfg) if rows is None else rows
     calls = month_calls(src, cfg)
-    best = best_call(calls).select(
+    best = best_call(calls, count_as="attempts").select(
         F.col("phone").alias("mobile"), F.col("status").alias("best_status"),
         F.col("call_ts").alias("best_call_ts"), F.col("managed").alias("best_managed"),
-        F.col("contacted").alias("best_contacted"), F.col("effective").alias("best_effective"))
-    attempts = count_attempts(calls).withColumnRenamed("phone", "mobile")
-    worked = rows.join(best, "mobile", "inner").join(attempts, "mobile", "left")
+        F.col("contacted").alias("best_contacted"), F.col("effective").alias("best_effective"), "attempts")
+    worked = rows.join(best, "mobile", "inner")
     tax = collapse_taxonomy(src.dispositions).select(F.col("status").alias("best_status"), "label")
     worked = worked.join(bounded_broadcast(tax, bound_by=src.dispositions), "best_status", "left")
     sold = sold_mobile_pairs(src.sales, src.leads, cfg, rows).withColumn("sold", F.lit(True))

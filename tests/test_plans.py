@@ -18,12 +18,23 @@ def test_no_python_udfs(spark, data_root):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
 
 
-def test_best_call_limits_rows_before_shuffle(spark, data_root):
+def test_best_call_reduces_rows_before_shuffle(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
-    df = jobs.best_call(spark, src)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert text.count("WindowGroupLimit") >= 2
+    for name in ("best_call", "latest_call"):
+        text = plan(getattr(jobs, name)(spark, src))
+        before_shuffle = text.split("Exchange hashpartitioning")[1]
+        assert "partial_min" in before_shuffle, name
+
+
+def test_best_call_does_not_depend_on_session_time_zone(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    utc = jobs.best_call(spark, src).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = jobs.best_call(spark, src).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(repr, utc)) == sorted(map(repr, other))
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
