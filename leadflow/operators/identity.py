@@ -33,6 +33,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.unionByName(self_link).where(F.col("u") != F.col("v")).distinct()
 
 
+def _differs(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge lists differ, with one full outer join."""
+    left = a.select("u", "v", F.lit(True).alias("__a"))
+    right = b.select("u", "v", F.lit(True).alias("__b"))
+    diff = left.join(right, ["u", "v"], "full").where(F.col("__a").isNull() | F.col("__b").isNull())
+    return diff.limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, root) for every node on an edge; root is the least node of its component.
 
@@ -42,9 +50,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
+        changed = _differs(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
