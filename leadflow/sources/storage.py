@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (or set with setCheckpointDir)."""
+    """The shared folder named by `spark.checkpoint.dir` (or set with setCheckpointDir).
+
+    Where neither is set it becomes a folder in the warehouse, which is shared, too.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
