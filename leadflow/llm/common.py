@@ -47,3 +47,12 @@ def fold_ascii(text: Column) -> Column:
 def tokenizer_file(path: str | None, name: str) -> str:
     """`path`, or the file `name` in the folder that TOKENIZER_DIR names on this machine."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """`docs` with their `labels` for at most `rows` of these, drawn by a hash of `doc_id`.
+
+    The draw is the same in every run, and as its size is bound, it can be broadcast.
+    """
+    drawn = labels.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *labels.columns).limit(rows)
+    return docs.join(F.broadcast(drawn), "doc_id")

@@ -11,10 +11,55 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.common import read_table
 from leadflow.llm.exact_dedup import exact_duplicates
+from leadflow.llm.language_id import identify_languages, learn_languages
 from leadflow.llm.line_dedup import drop_shared_lines
 from leadflow.llm.packing import pack_documents
 from leadflow.llm.secret_scan import BASE_RULES, find_secrets
+from leadflow.llm.sharding import balanced_shards
 from leadflow.llm.tokens import decode_documents, encode_documents
+from leadflow.llm.toxicity import learn_grammar, score_toxicity
+from leadflow.llm.vector_search import nearest_vectors
+
+#: From this toxicity score on a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out() -> Column:
+    """Whether a document is in the fold, one of four by a hash of the id, that never teaches a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def even_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Deal all documents into 24 shards of equal row counts that keep equal texts together."""
+    return balanced_shards(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Learn a toxicity grammar from the labels outside the held-out fold and score every document."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    grammar = learn_grammar(docs, read_table(spark, corpus_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, grammar).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Learn languages from the documents outside the held-out fold and name every document's."""
+    docs = read_table(spark, corpus_dir, "documents")
+    model = learn_languages(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score",
+        "language.ambiguous")
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by inner product of components in 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (read_table(spark, corpus_dir, "embeddings").where(finite)
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")))
+    return nearest_vectors(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
