@@ -13,6 +13,7 @@ from leadflow.llm.common import read_table
 from leadflow.llm.exact_dedup import exact_duplicates
 from leadflow.llm.language_id import identify_languages, learn_languages
 from leadflow.llm.line_dedup import drop_shared_lines
+from leadflow.llm.near_dedup import near_duplicates
 from leadflow.llm.packing import pack_documents
 from leadflow.llm.secret_scan import BASE_RULES, find_secrets
 from leadflow.llm.sharding import balanced_shards
@@ -36,6 +37,11 @@ def even_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Link documents that share three quarters of their 5-word shingles; one of each group stays."""
+    return near_duplicates(read_table(spark, corpus_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Learn a toxicity grammar from the labels outside the held-out fold and score every document."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
