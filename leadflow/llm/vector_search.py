@@ -68,15 +68,15 @@ class KDTree:
         return best_ids, best
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    flat = table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(table.num_rows, -1)
 
 
 def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     found = [np.empty(0, np.int64)] * 3
     if queries.num_rows and vectors.num_rows:
-        asked, stored = _matrix(queries), _matrix(vectors)
+        asked, stored = _matrix(queries, "query"), _matrix(vectors, "vector")
         largest = int(np.abs(asked).max()) * int(np.abs(stored).max()) * asked.shape[1]
         if largest < 1 << 53:  # floating-point sums are exact, and much faster
             asked, stored = asked.astype(np.float64), stored.astype(np.float64)
@@ -86,17 +86,17 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         parts = []
         for start in range(0, len(asked), 1024):
             for i, bounds in enumerate(tree.bounds(asked[start:start + 1024]), start):
-                own = queries["vec_id"][i].as_py()
+                own = queries["query_id"][i].as_py()
                 near, scores = tree.search(asked[i], bounds, ids, own, k, least[i])
                 parts.append((np.full(len(near), own), near, scores.astype(np.int64)))
         found = [np.concatenate(column) for column in zip(*parts)]
     return pa.table(found, ["query_id", "vec_id", "score"])
 
 
-def _search_shards(queries: DataFrame, vectors: DataFrame, k: int, shards: DataFrame | range, blocks: int) -> DataFrame:
+def _search_shards(queries: DataFrame, vectors: DataFrame, k: int, shards: range, blocks: int) -> DataFrame:
     """The k best of each shard for each query; every shard meets the queries block by block."""
     numbers = F.array(*map(F.lit, shards)) if len(shards) <= 64 else F.sequence(F.lit(shards[0]), F.lit(shards[-1]))
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    asked = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(numbers)))
     stored = (vectors.where(F.col("shard").between(shards[0], shards[-1]))
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
@@ -120,13 +120,14 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, shard_r
     queries, vectors = (df.select("vec_id", "vector").where(whole).withColumn("size", F.size("vector"))
                         for df in (queries, vectors))
     shards, blocks = (max(1, -(-df.count() // rows)) for df, rows in ((vectors, shard_rows), (queries, block_rows)))
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "size")
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     lowest = float(-(1 << 62))
     found = saved(_search_shards(queries.withColumn("least", F.lit(lowest)), vectors, k, range(1), blocks))
     if shards > 1:
         kth = (found.groupBy("query_id").agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n"))
-               .where(F.col("n") == k).select(F.col("query_id").alias("vec_id"), "least"))
-        queries = queries.join(kth, "vec_id", "left").fillna(lowest, ["least"])
+               .where(F.col("n") == k).drop("n"))
+        queries = queries.join(kth, "query_id", "left").fillna(lowest, ["least"])
         found = found.unionByName(_search_shards(queries, vectors, k, range(1, shards), blocks))
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
