@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import documents, fold_ascii
+from leadflow.llm.common import documents, fold_ascii, saved
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -36,8 +36,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, i
              .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("hash"),
                      F.xxhash64(F.lit("second"), F.col("line")).alias("hash2")))
     held = lines.groupBy("hash", "hash2", "doc_id", "text_hash").agg(F.collect_list("position").alias("positions"))
-    shared = (held.groupBy("hash", "hash2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # Saved, so that the join below deals its rows out anew and can split those of a very common line.
+    shared = saved(held.groupBy("hash", "hash2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
+                   .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     dropped = (held.join(shared, ["hash", "hash2"]).where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
                .groupBy("doc_id", "text_hash")
                .agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("dropped"))
