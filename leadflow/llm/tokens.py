@@ -65,6 +65,13 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def encode_batch(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+    """The ids of each text; the parts they are joined from are freed on return."""
+    ids = [encode_text(encoding, text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encode_documents(docs: DataFrame, rank_file: str | None = None, text_col: str = "text",
                      out_col: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each whole text as array `out_col`.
@@ -78,9 +85,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, text_col: st
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = rank_encoding(tokenizer_file(rank_file, "byte_bpe_50k.tiktoken"))
         for texts in batches:
-            ids = [encode_text(encoding, text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+            yield encode_batch(encoding, texts)
 
     return docs.withColumn(out_col, encode(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
 
