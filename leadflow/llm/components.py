@@ -11,10 +11,10 @@ from leadflow.llm.common import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that `edges` (`a`, `b`) connect it with.
 
-    In each round every node takes the label of its smallest neighbour and edges are drawn
-    between labels instead, until none is left. Each round at least halves a path and
-    ends a star, and only grouped minima and joins are needed. Nodes without an edge to
-    another aren't returned.
+    In each round all nodes are ranked by a new hash, every node takes the label of its
+    first neighbour or its own, and edges are drawn between labels instead, until none is
+    left. Ranks by chance shorten a path by a third in a round, whatever its order, and
+    end a star. Nodes without an edge to another aren't returned.
     """
     def both_ways(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("a <> b")
@@ -22,10 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     edges = both_ways(edges)
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    turn = 0
     while not edges.isEmpty():
-        smallest = saved(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
-        labels = saved(labels.join(smallest, F.col("component") == F.col("a"), "left")
+        turn += 1
+        rank_a, rank_b = (F.struct(F.xxhash64(F.lit(turn), F.col(end)).alias("rank"), F.col(end).alias("node")) for end in "ab")
+        first = saved(edges.groupBy("a").agg(F.min(rank_b).alias("near")).select("a", F.least(rank_a, "near")["node"].alias("to")))
+        labels = saved(labels.join(first, F.col("component") == F.col("a"), "left")
                        .select("node", F.coalesce("to", "component").alias("component")))
-        ends = smallest.select(F.col("a").alias("b"), F.col("to").alias("b_to"))
-        edges = both_ways(edges.join(smallest, "a").join(ends, "b").select(F.col("to").alias("a"), F.col("b_to").alias("b")))
-    return labels
+        ends = first.select(F.col("a").alias("b"), F.col("to").alias("b_to"))
+        edges = both_ways(edges.join(first, "a").join(ends, "b").select(F.col("to").alias("a"), F.col("b_to").alias("b")))
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))

@@ -141,7 +141,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     rate = toxic / total
     words = _counts(sample, lambda text: set(WORD.findall(text.lower())))
     more = F.col("toxic") / F.col("docs") > rate
-    known = {row.key: row for row in words.where(more & (F.col("toxic") >= least_docs))
+    other_roles = " ".join(ROLES.values()).split()
+    known = {row.key: row for row in words.where(more & (F.col("toxic") >= least_docs) & ~F.col("key").isin(other_roles))
              .orderBy(F.desc(F.col("toxic") * F.log(F.col("toxic") / F.col("docs") / rate)), "key").limit(most_words)
              .collect()}
     evidence = {word: _evidence(row.docs, row.toxic, rate) for word, row in known.items()}
