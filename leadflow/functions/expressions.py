@@ -47,12 +47,12 @@ def flag(c: str | Column) -> Column:
 def safe_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
     """`scale * num / den` as an exact decimal rounded half up to 2 places.
 
-    NULL when the divisor is 0 or NULL. Exact decimal arithmetic avoids the
-    double rounding errors of e.g. 23/160*100.
+    NULL when the divisor is 0 or NULL. Both must be whole numbers of 0 or more. The
+    hundredths are counted in whole numbers, so nothing is rounded twice.
     """
-    n = col_(num).cast("decimal(38,0)") * F.lit(scale)
-    q = F.try_divide(n, col_(den).cast("decimal(38,0)"))
-    return F.round(q, 2).cast("double")
+    twice = F.nullif(col_(den).cast("long"), F.lit(0)) * 2
+    halves = col_(num).cast("long") * (200 * scale) + col_(den).cast("long")
+    return (halves - halves % twice) / twice / 100
 
 
 def service_count(internet: str = "internet", voice: str = "voice", tv: str = "tv") -> Column:

@@ -1,8 +1,8 @@
 """Next week's daily attempts and effective contacts per call campaign.
 
-A seasonal forecast: each future day takes the mean of the same weekday over
-the last `weeks` weeks of history, so a campaign that dials less on Sundays is
-forecast to do so again. All arithmetic is grouped by campaign in Spark.
+A seasonal forecast: each future day takes the mean of the same weekday over the whole
+history, in which a day's weight halves every `half_life` weeks. A campaign that dials
+less on Sundays is forecast to do so again. All arithmetic is grouped by campaign in Spark.
 """
 
 from __future__ import annotations
@@ -21,18 +21,18 @@ def daily_history(attempts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("attempts"), F.sum(flag("effective")).alias("effective")))
 
 
-def weekday_forecast(attempts: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def weekday_forecast(attempts: DataFrame, horizon: int = 7, half_life: int = 4) -> DataFrame:
     """Forecast `horizon` days after each campaign's last day of history."""
     daily = daily_history(attempts)
-    last = daily.groupBy("campaign").agg(F.max("day").alias("last_day"))
-    # Fill days without attempts with zeros inside the history window.
-    window_days = last.select("campaign", "last_day", F.explode(F.sequence(
-        F.date_sub("last_day", 7 * weeks - 1), F.col("last_day"))).alias("day"))
+    last = daily.groupBy("campaign").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    # Fill days without attempts with zeros within the history.
+    window_days = last.select("campaign", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     hist = (window_days.join(daily, ["campaign", "day"], "left")
             .select("campaign", "last_day", "day", F.coalesce("attempts", F.lit(0)).alias("attempts"),
                     F.coalesce("effective", F.lit(0)).alias("effective")))
-    profile = hist.groupBy("campaign", F.dayofweek("day").alias("dow")).agg(
-        F.avg("attempts").alias("attempts_forecast"), F.avg("effective").alias("effective_forecast"))
+    weight = F.pow(F.lit(0.5), F.date_diff("last_day", "day") / (7.0 * half_life))
+    profile = hist.groupBy("campaign", F.dayofweek("day").alias("dow")).agg(*(
+        (F.sum(F.col(c) * weight) / F.sum(weight)).alias(f"{c}_forecast") for c in ("attempts", "effective")))
     future = (last.select("campaign", F.explode(F.sequence(
         F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"))
               .withColumn("dow", F.dayofweek("day")))

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import CampaignConfig
@@ -73,6 +72,32 @@ def propensity_scores(src: Sources, cfg: CampaignConfig, train_periods: tuple[st
                                   outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                                      elasticNetParam=0.0, standardization=True, maxIter=50))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(lead_features(src, cfg))
-    return scored.select("phone", vector_to_array("probability")[1].cast("double").alias("score"))
+    train = train.persist()
+    try:
+        model = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
+    score = 1 / (1 + F.exp(-linear_margin(model)))
+    return lead_features(src, cfg).select("phone", score.alias("score"))
+
+
+def linear_margin(model: PipelineModel) -> Column:
+    """The fitted model's linear part as plain column arithmetic.
+
+    Coefficients are those of the numbers, then for each category those of its values in
+    the indexer's order and one for values that training didn't have.
+    """
+    fitted = model.stages[-1]
+    weights = iter(fitted.coefficients.toArray().tolist())
+    margin = F.lit(float(fitted.intercept))
+    for name in NUMERIC:
+        margin += F.col(name) * next(weights)
+    for name, indexer in zip(CATEGORICAL, model.stages):
+        known = [(value, next(weights)) for value in indexer.labels]
+        part = F.lit(next(weights))
+        for value, weight in known:
+            part = F.when(F.col(name) == value, weight).otherwise(part)
+        margin += part
+    if next(weights, None) is not None:
+        raise ValueError("the model has more coefficients than features")
+    return margin

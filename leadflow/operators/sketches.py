@@ -5,28 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose HyperLogLog estimate is below this are recounted exactly; the
-# recount touches only the rows of those small groups.
-EXACT_BELOW = 1000
 
-
-def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float = 0.01,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Estimated distinct non-NULL `col` per group, plus the exact row count.
 
-    The estimate is a HyperLogLog++ sketch merged map-side (relative standard
-    deviation `rsd`); small groups, where a relative error is most visible, are
-    replaced by an exact distinct count.
+    One pass with a theta sketch, which counts up to 4,096 values exactly and is about
+    2% off beyond. It leaves empty text out, so that is counted beside it.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"),
-                                F.count(F.lit(1)).alias("attempts"))
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    exact = (df.where(F.col(col).isNotNull()).join(small, keys, "left_semi")
-               .groupBy(*keys).agg(F.count_distinct(col).alias("__exact")))
-    return (est.join(exact, keys, "left")
-               .select(*keys, F.coalesce("__exact", F.when(F.col("__est") < exact_below, F.lit(0))
-                                         .otherwise(F.col("__est"))).cast("long").alias("phones"),
-                       "attempts"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(col, 12))
+    empty = F.coalesce(F.max((F.col(col) == "").cast("long")), F.lit(0))
+    return df.groupBy(*keys).agg((F.coalesce(sketch, F.lit(0)) + empty).alias("phones"), F.count(F.lit(1)).alias("attempts"))
 
 
 def approx_quantiles(df: DataFrame, key: str, col: str, probs: tuple[float, ...] = (0.5, 0.9, 0.99),

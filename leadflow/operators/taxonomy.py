@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import REASON_RULES
 from leadflow.functions.expressions import ACCENTED, PLAIN, fold_literal, fold_text, sql_text
 
-# A lookup table is broadcast only below this many rows; above it the join
-# shuffles like any other.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def collapse_taxonomy(dispositions: DataFrame) -> DataFrame:
     """One row per status; label and contact type each the greatest, taken separately."""
@@ -21,29 +15,10 @@ def collapse_taxonomy(dispositions: DataFrame) -> DataFrame:
         F.max("label").alias("label"), F.max("contact_type").alias("contact_type"))
 
 
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      bound_by: DataFrame | None = None) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it is small.
-
-    `bound_by` is a frame with at least as many rows as `df` (e.g. the raw table
-    a per-key aggregate comes from); counting it needs no shuffle. The check
-    reads at most `max_rows + 1` rows and is remembered per frame.
-    """
-    probe = df if bound_by is None else bound_by
-    small = _CHECKED.get(probe)
-    if small is None:
-        small = probe.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[probe] = small
-    return F.broadcast(df) if small else df
-
-
 def lookup_disposition(df: DataFrame, taxonomy: DataFrame, how: str = "left",
                        cols: tuple[str, ...] = ("label",)) -> DataFrame:
     """Attach taxonomy columns by status. `taxonomy` is already collapsed."""
-    return df.join(bounded_broadcast(taxonomy.select("status", *cols), bound_by=taxonomy), "status", how)
+    return df.join(taxonomy.select("status", *cols), "status", how)
 
 
 def reason_test(metric_id: int, label: str = "label") -> F.Column:

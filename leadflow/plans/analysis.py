@@ -19,7 +19,7 @@ from leadflow.operators.attribution import (attribute_sales, match_by_document,
 from leadflow.operators.calls import CALL_COLUMNS, best_call, count_attempts, dedupe_attempts
 from leadflow.operators.dialer import filter_dialer_log, is_long_effective, latest_call
 from leadflow.operators.leads import campaign_lead_rows, campaign_leads, distinct_keys, filter_leads
-from leadflow.operators.taxonomy import bounded_broadcast, collapse_taxonomy, lookup_disposition
+from leadflow.operators.taxonomy import collapse_taxonomy, lookup_disposition
 from leadflow.plans.reports import effective_contacts, enriched_leads, lead_export, month_calls
 from leadflow.sources.tables import Sources
 
@@ -32,7 +32,7 @@ def _dedupe_dialer(log: DataFrame, *cols: str) -> DataFrame:
 
 
 def _taxonomy(src: Sources, *cols: str) -> DataFrame:
-    return bounded_broadcast(collapse_taxonomy(src.dispositions).select("status", *cols), bound_by=src.dispositions)
+    return collapse_taxonomy(src.dispositions).select("status", *cols)
 
 
 # ---------------------------------------------------------------- funnels
@@ -457,7 +457,7 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
     copies of one row, so they are grouped by id; the small tables by every column.
     """
     known = collapse_taxonomy(src.dispositions).select(F.col("status").alias("__known"), F.lit(True).alias("__k"))
-    att = src.attempts.join(bounded_broadcast(known, bound_by=src.dispositions),
+    att = src.attempts.join(known,
                             F.col("status") == F.col("__known"), "left")
     parts = [
         _table_checks(src.leads, "lead_assignments", {
@@ -482,7 +482,7 @@ def source_quality_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) ->
 
 def unknown_statuses(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statuses used by attempts or the dialer log that the taxonomy lacks."""
-    known = bounded_broadcast(src.dispositions.select("status").distinct(), bound_by=src.dispositions)
+    known = src.dispositions.select("status").distinct()
 
     def unknown(df: DataFrame, source: str) -> DataFrame:
         return (df.where(F.col("status").isNotNull()).join(known, "status", "left_anti")
@@ -515,7 +515,7 @@ def phone_normalization_impact(src: Sources, cfg: CampaignConfig = DEFAULT_CONFI
     space and +57 clean-up would make valid."""
     valid = valid_phone("phone", cfg.phone_length)
     cleaned = F.regexp_replace(F.regexp_replace(F.col("phone"), " ", ""), r"^\+57", "")
-    recoverable = ~valid & F.col("phone").isNotNull() & cleaned.rlike(r"^[0-9]{%d}$" % cfg.phone_length)
+    recoverable = ~valid & F.col("phone").isNotNull() & cleaned.rlike(r"^[0-9]{%d}\z" % cfg.phone_length)
     return src.leads.groupBy("period").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(valid).alias("valid"),
         F.count_if(F.coalesce(recoverable, F.lit(False))).alias("recoverable"))

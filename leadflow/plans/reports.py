@@ -21,7 +21,7 @@ from leadflow.operators.leads import (campaign_lead_rows, campaign_leads, distin
                                       flag_membership, period_mobiles)
 from leadflow.operators.metrics import (coverage_by_plan, dashboard_wide, disposition_stats, enrich_leads,
                                         unpivot_metrics, with_totals)
-from leadflow.operators.taxonomy import (bounded_broadcast, collapse_taxonomy, lookup_disposition,
+from leadflow.operators.taxonomy import (collapse_taxonomy, lookup_disposition,
                                          reason_column, tag_reasons)
 from leadflow.sources.tables import SCHEMAS, Sources
 
@@ -35,8 +35,7 @@ def month_calls(src: Sources, cfg: CampaignConfig) -> DataFrame:
 def tagged_taxonomy(src: Sources) -> DataFrame:
     """Collapsed taxonomy with one boolean per no-sale reason, ready to broadcast."""
     tax = tag_reasons(collapse_taxonomy(src.dispositions))
-    return bounded_broadcast(tax.select("status", "label", *[reason_column(m) for m in REASON_RULES]),
-                             bound_by=src.dispositions)
+    return tax.select("status", "label", *[reason_column(m) for m in REASON_RULES])
 
 
 def enriched_leads(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,7 +81,7 @@ def worked_lead_rows(src: Sources, cfg: CampaignConfig, rows: DataFrame | None =
         F.col("contacted").alias("best_contacted"), F.col("effective").alias("best_effective"), "attempts")
     worked = rows.join(best, "mobile", "inner")
     tax = collapse_taxonomy(src.dispositions).select(F.col("status").alias("best_status"), "label")
-    worked = worked.join(bounded_broadcast(tax, bound_by=src.dispositions), "best_status", "left")
+    worked = worked.join(tax, "best_status", "left")
     sold = sold_mobile_pairs(src.sales, src.leads, cfg, rows).withColumn("sold", F.lit(True))
     return (worked.join(sold, ["campaign", "mobile"], "left")
                   .withColumn("sold", F.coalesce(F.col("sold"), F.lit(False))))

@@ -39,10 +39,13 @@ def write_csv(df: DataFrame, path: str, sold_col: str = "sold", sold_value: str
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back with every column as text and empty fields as ''."""
+    """Read an export back with every column as text and empty fields as ''.
+
+    Values may hold line breaks, so each part file is read by one task.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     df = (spark.read.schema(schema)
-          .options(sep=";", header="true", encoding="UTF-8", quote='"', escape='"',
+          .options(sep=";", header="true", multiLine="true", encoding="UTF-8", quote='"', escape='"',
                    nullValue="\u0000", emptyValue="", ignoreLeadingWhiteSpace="false",
                    ignoreTrailingWhiteSpace="false")
           .csv(path))

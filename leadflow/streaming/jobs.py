@@ -15,7 +15,7 @@ from leadflow.operators.attribution import SALE_VALUES, attribute_sales, month_s
 from leadflow.operators.calls import best_call, best_call_order, filter_calls, top_per_key, CALL_COLUMNS
 from leadflow.operators.leads import campaign_leads
 from leadflow.operators.metrics import funnel_counts
-from leadflow.operators.taxonomy import bounded_broadcast, collapse_taxonomy
+from leadflow.operators.taxonomy import collapse_taxonomy
 from leadflow.sources.tables import SCHEMAS, read_source
 from leadflow.streaming.tables import VersionedTable, stream_source_path
 
@@ -101,7 +101,7 @@ def hourly_dialer_counts(spark: SparkSession, location: str, target: str, checkp
     """
     from pyspark.sql import types as T
     raw = read_source(spark, "dispositions", location)
-    tax = bounded_broadcast(collapse_taxonomy(raw).select("status", "contact_type"), bound_by=raw)
+    tax = collapse_taxonomy(raw).select("status", "contact_type")
     long_eff = F.coalesce((F.col("contact_type") == F.lit(cfg.effective_type))
                           & (F.coalesce(F.col("duration_s"), F.lit(0)) >= cfg.min_duration_s), F.lit(False))
     counts = (_stream(spark, location, "dialer_log", max_files).dropDuplicates(["log_id"])

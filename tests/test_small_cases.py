@@ -133,3 +133,19 @@ def test_dashboard_counts_shared_document_credit_for_each_lead(spark):
     m = {r.metric_id: r.value for r in campaign_dashboard(src, CFG).collect()}
     # Lead 3000000002 keeps its greatest document 'D9', so both leads are credited.
     assert (m[1], m[2], m[4], m[7], m[8], m[13], m[14], m[15], m[16]) == (2, 1, 1, 2, 6, 2, 1, 1, 1)
+
+
+def test_ratio_is_rounded_once_beyond_ten_thousand_rows(spark):
+    pairs = [(n, d) for d in (10001, 20001, 123457, 9_999_999) for n in (0, 1, d // 2, d // 2 + 1, d // 3, d)]
+    rows = spark.createDataFrame(pairs + [(5, 0)], "n long, d long").select("n", "d", safe_ratio("n", "d", 100).alias("x")).collect()
+    assert all(r.x == (None if r.d == 0 else (20000 * r.n + r.d) // (2 * r.d) / 100) for r in rows)
+    assert next(r.x for r in rows if (r.n, r.d) == (5001, 10001)) == 50.0
+
+
+def test_export_with_line_breaks_reads_back(spark, tmp_path):
+    from leadflow.sources.sinks import read_csv_text, write_csv
+    texts = ["a\nb", "a\r\nb", 'say "so"; yes', "  outer  ", "plain", ""]  # awkward on purpose
+    df = spark.createDataFrame([(str(i), text, "SI") for i, text in enumerate(texts)], "id string, address string, sold string")
+    assert write_csv(df, f"{tmp_path}/out") == {"rows": 6, "sold_rows": 6}
+    back = {r.id: r.address for r in read_csv_text(spark, f"{tmp_path}/out", df.columns).collect()}
+    assert back == {str(i): text for i, text in enumerate(texts)}
