@@ -11,10 +11,10 @@ from leadflow.llm.common import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that `edges` (`a`, `b`) connect it with.
 
-    In each round all nodes are ranked by a new hash, every node takes the label of its
+    In each round all nodes are ranked, by themselves or in every second one by a new hash, every node takes the label of its
     first neighbour or its own, and edges are drawn between labels instead, until none is
-    left. Ranks by chance shorten a path by a third in a round, whatever its order, and
-    end a star. Nodes without an edge to another aren't returned.
+    left. The first order ends a star around its smallest node at once, and ranks by
+    chance shorten a path by a third, whatever its order. Nodes without an edge to another aren't returned.
     """
     def both_ways(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("a <> b")
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     turn = 0
     while not edges.isEmpty():
         turn += 1
-        rank_a, rank_b = (F.struct(F.xxhash64(F.lit(turn), F.col(end)).alias("rank"), F.col(end).alias("node")) for end in "ab")
+        rank_a, rank_b = (F.struct((F.lit(0) if turn % 2 else F.xxhash64(F.lit(turn), F.col(end))).alias("rank"), F.col(end).alias("node")) for end in "ab")
         first = saved(edges.groupBy("a").agg(F.min(rank_b).alias("near")).select("a", F.least(rank_a, "near")["node"].alias("to")))
         labels = saved(labels.join(first, F.col("component") == F.col("a"), "left")
                        .select("node", F.coalesce("to", "component").alias("component")))
