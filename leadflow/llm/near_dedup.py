@@ -101,7 +101,10 @@ def _edges(ids: pa.Array, parts: Iterator[tuple[int, np.ndarray]]) -> pa.Table:
 
 
 def _collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by `list`, edges that chain the members of each list that agree often enough."""
+    """For rows sorted by `list` and id, edges that tie the members of each list that agree often enough to the first of them.
+
+    Lists that share their members thus give the same few edges.
+    """
     def joined(lists: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = lists["list"].to_numpy()
         marks = np.frombuffer(b"".join(lists["marks"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
@@ -142,7 +145,7 @@ def candidate_clusters(classes: DataFrame) -> DataFrame:
               .select("doc_id", "marks", F.col("kept.value").alias("value"),
                       F.ceil(F.col("kept.n") / LIST_ROWS).cast("int").alias("blocks")))
     lists = _in_blocks(posted, F.xxhash64("doc_id")).select(F.xxhash64("value", "row", "column").alias("list"), "doc_id", "marks")
-    edges = (lists.repartition("list").sortWithinPartitions("list")
+    edges = (lists.repartition("list").sortWithinPartitions("list", "doc_id")
              .mapInArrow(_collide, f"a {id_type(classes)}, b {id_type(classes)}"))
     return connected_components(edges)
 
@@ -164,6 +167,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(cluster: pa.Table, percent: int) -> pa.Table:
     """Edges that chain the sets of a cluster whose intersection is at least `percent` of their union."""
+    cluster = cluster.sort_by("doc_id")
     sets = [np.frombuffer(found, np.uint64) for found in cluster["shingles"].to_pylist()]
     sizes = np.array([*map(len, sets)])
     ends = np.cumsum(sizes)
