@@ -30,7 +30,7 @@ from leadflow.plans import analysis as an
 from leadflow.plans import refresh as rf
 from leadflow.plans import reports as rp
 from leadflow.sources import sinks
-from leadflow.sources.storage import work_path
+from leadflow.sources.storage import resumable_path, work_path
 from leadflow.sources.tables import SCHEMAS, load_sources, read_source
 from leadflow.streaming import jobs as st
 
@@ -368,36 +368,39 @@ def refresh_period(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C
 
 
 def backfill_periods(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
-                     out: str | None = None) -> DataFrame:
-    """Store the dashboard of every assignment period, one partition per period."""
-    out = out or work_path(spark, "backfill", fresh=True)
-    return rf.backfill_periods(spark, _src(spark, source_dir), out, cfg)
+                     out: str | None = None, recompute: bool = False) -> DataFrame:
+    """Store the dashboard of every assignment period, one partition per period.
+
+    Another run over the same folder skips the periods it finds stored, unless `recompute`.
+    """
+    out = out or resumable_path(spark, "backfill", source_dir, cfg)
+    return rf.backfill_periods(spark, _src(spark, source_dir), out, cfg, recompute=recompute)
 
 
 def quarantine_invalid_leads(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                              out: str | None = None) -> DataFrame:
     """Split lead rows into usable rows and a quarantine with the failed check.
 
-    Both tables are written in one pass over the leads (a cached split), and the
-    stored quarantine is returned.
+    Both are partitions of one table, `usable=true` and `usable=false`, written in one
+    pass over the leads; the stored quarantine is returned.
     """
     out = out or work_path(spark, "lead_quality", fresh=True)
     leads = read_source(spark, "lead_assignments", source_dir)
     reason = (F.when(F.col("phone").isNull(), F.lit("phone_null"))
                .when(~valid_phone("phone", cfg.phone_length), F.lit("phone_not_10_bytes"))
                .when(F.col("campaign").isNull(), F.lit("campaign_null")))
-    tagged = leads.withColumn("reason", reason)
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(out + "/usable")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
-    schema = T.StructType([*SCHEMAS["lead_assignments"].fields, T.StructField("reason", T.StringType())])
-    stored = spark.read.schema(schema).parquet(out + "/quarantine")
+    tagged = leads.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    tagged.write.partitionBy("usable").parquet(out)
+    schema = T.StructType([*SCHEMAS["lead_assignments"].fields, T.StructField("reason", T.StringType()),
+                           T.StructField("usable", T.BooleanType())])
+    stored = spark.read.schema(schema).parquet(out).where("NOT usable")
     return stored.select("period", "campaign", "phone", "mobile", "doc_id", "reason")
 
 
 def latest_lead_snapshot(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                          out: str | None = None) -> DataFrame:
     """Upsert every lead load into the current lead table and return it."""
-    out = out or work_path(spark, "lead_snapshot", fresh=True)
+    out = out or resumable_path(spark, "lead_snapshot", source_dir, cfg)
     table = st.lead_snapshot_stream(spark, source_dir, out + "/table", out + "/checkpoint")
     return table.current()
 
@@ -405,26 +408,26 @@ def latest_lead_snapshot(spark: SparkSession, source_dir: str, cfg: CampaignConf
 def streaming_best_call_upsert(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                                out: str | None = None) -> DataFrame:
     """Best calls kept by upserting each batch of arriving attempts."""
-    out = out or work_path(spark, "best_call_stream", fresh=True)
+    out = out or resumable_path(spark, "best_call_stream", source_dir, cfg)
     return st.best_call_upsert(spark, source_dir, out + "/table", out + "/checkpoint", cfg).current()
 
 
 def streaming_funnel_counts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                             out: str | None = None) -> DataFrame:
     """Funnel counts kept current as attempts arrive."""
-    out = out or work_path(spark, "funnel_stream", fresh=True)
+    out = out or resumable_path(spark, "funnel_stream", source_dir, cfg)
     return st.funnel_counts_stream(spark, source_dir, out + "/tables", out + "/checkpoint", cfg).current()
 
 
 def streaming_hourly_dialer_counts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                                    out: str | None = None) -> DataFrame:
     """Hourly dialer calls and long effective calls per campaign, late rows included."""
-    out = out or work_path(spark, "hourly_dialer_stream", fresh=True)
+    out = out or resumable_path(spark, "hourly_dialer_stream", source_dir, cfg)
     return st.hourly_dialer_counts(spark, source_dir, out + "/table", out + "/checkpoint", cfg).current()
 
 
 def incremental_sale_attribution(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
                                  out: str | None = None) -> DataFrame:
     """Credited sales kept current by merging arriving sale rows."""
-    out = out or work_path(spark, "sale_attribution_stream", fresh=True)
+    out = out or resumable_path(spark, "sale_attribution_stream", source_dir, cfg)
     return st.sale_attribution_stream(spark, source_dir, out + "/table", out + "/checkpoint", cfg).current()

@@ -58,19 +58,6 @@ def top_per_key(df: DataFrame, key: str | list[str], order: list) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def best_call_order() -> list:
-    """Best disposition rank first (NULL ranks best), newest time next, then
-    status, managed, contacted and effective ascending with NULL first."""
-    return [
-        F.asc_nulls_first("priority"),
-        F.desc_nulls_last("call_ts"),
-        F.asc_nulls_first("status"),
-        F.asc_nulls_first("managed"),
-        F.asc_nulls_first("contacted"),
-        F.asc_nulls_first("effective"),
-    ]
-
-
 def ntz_micros(c: str) -> F.Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, computed from its
     own fields so that no session time zone (or its daylight-saving gaps) enters."""

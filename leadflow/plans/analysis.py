@@ -225,32 +225,38 @@ def bucket_plans(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFram
 def attempts_to_first_contact(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per dialled phone: attempts, attempts before the first contact, and its time.
 
-    Written as two aggregations and a join on phone rather than a window, so a
-    number dialled millions of times is reduced map-side instead of landing in
-    one task.
+    Attempts are ordered and counted per phone and hour first, and only these hourly rows
+    meet per phone, so a number dialled millions of times is spread over many tasks.
     """
-    calls = dedupe_attempts(month_calls(src, cfg), "phone", "contacted", "call_ts").select(
-        "phone", "contacted", F.struct("call_ts", "call_id").alias("pos"))
-    firsts = calls.groupBy("phone").agg(
-        F.count(F.lit(1)).alias("total_attempts"),
-        F.min(F.when(F.col("contacted") == 1, F.col("pos"))).alias("first"))
-    before = (calls.join(firsts.select("phone", "first").where(F.col("first").isNotNull()), "phone")
-              .where(F.col("pos") < F.col("first"))
-              .groupBy("phone").agg(F.count(F.lit(1)).alias("before")))
-    return firsts.join(before, "phone", "left").select(
-        "phone", "total_attempts",
-        F.when(F.col("first").isNull(), F.col("total_attempts"))
-         .otherwise(F.coalesce(F.col("before"), F.lit(0))).cast("long").alias("attempts_before"),
-        F.col("first.call_ts").alias("first_contact_ts"))
+    calls = dedupe_attempts(month_calls(src, cfg), "phone", "contacted", "call_ts").withColumn(
+        "chunk", F.date_trunc("hour", "call_ts"))
+    inside = Window.partitionBy("phone", "chunk").orderBy("call_ts", "call_id")
+    contact = F.when(F.col("contacted") == 1, F.struct(F.col("place"), F.col("call_ts")))
+    hourly = (calls.withColumn("place", F.row_number().over(inside) - 1).groupBy("phone", "chunk")
+              .agg(F.count(F.lit(1)).alias("attempts"), F.min(contact).alias("contact")))
+    earlier = F.sum("attempts").over(Window.partitionBy("phone").orderBy("chunk")) - F.col("attempts")
+    first = F.when(F.col("contact").isNotNull(), F.struct(
+        F.col("chunk"), (F.col("earlier") + F.col("contact.place")).alias("before"), F.col("contact.call_ts").alias("ts")))
+    return (hourly.withColumn("earlier", earlier).groupBy("phone")
+            .agg(F.sum("attempts").alias("total_attempts"), F.min(first).alias("first"))
+            .select("phone", "total_attempts", F.coalesce("first.before", "total_attempts").alias("attempts_before"),
+                    F.col("first.ts").alias("first_contact_ts")))
 
 
 def lead_call_history(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per dialled phone, the ordered array of its attempt statuses."""
+    """Per dialled phone, the ordered array of its attempt statuses.
+
+    Attempts are sorted per phone and hour, and the hours are then joined in order.
+    """
     calls = dedupe_attempts(month_calls(src, cfg), "phone", "call_ts", "status")
     ordered = F.array_sort(F.collect_list(F.struct("call_ts", "call_id", "status")))
-    return calls.groupBy("phone").agg(
+    hourly = calls.groupBy("phone", F.date_trunc("hour", "call_ts").alias("chunk")).agg(
         F.transform(ordered, lambda r: r["status"]).alias("statuses"),
         F.min("call_ts").alias("first_ts"), F.max("call_ts").alias("last_ts"))
+    chunks = F.array_sort(F.collect_list(F.struct("chunk", "statuses")))
+    return hourly.groupBy("phone").agg(
+        F.flatten(F.transform(chunks, lambda r: r["statuses"])).alias("statuses"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
 
 def status_transition_counts(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:

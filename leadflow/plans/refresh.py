@@ -8,6 +8,8 @@ because nothing is moved until the job commits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,24 +73,26 @@ def refresh_period(spark: SparkSession, src: Sources, out: str,
     return stored.where(F.col("period") == F.lit(cfg.period)).select("period", "report", "name", "value")
 
 
-def dashboard_by_period(src: Sources, periods: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
+def dashboard_by_period(src: Sources, periods: list[str], cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 31-metric dashboard of many periods in one pass, keyed by period.
 
     Each period uses its own month: leads and attempts of that period, and
     sales from the month's first day 00:00 to its last day 00:00 inclusive.
     Leads, best calls and attributions are computed per (period, phone), so all
-    months share the same shuffles. Every period in `periods` gets 31 rows.
+    months share the same shuffles. Every period in `periods` gets 31 rows. The periods
+    are literals in the filters, so only their months are read.
     """
-    periods = periods.select("period").distinct()
-    rows = (src.leads.where((F.col("campaign") == F.lit(cfg.lead_campaign)) & valid_phone("phone", cfg.phone_length))
-            .join(periods, "period", "left_semi"))
+    wanted = F.col("period").isin(periods)
+    months = [p for p in periods if re.fullmatch("[1-9][0-9]{3}(0[1-9]|1[0-2])", p)] or [cfg.period]
+    first, last = cfg.for_period(min(months)).sales_start, cfg.for_period(max(months)).sales_end
+    rows = src.leads.where(wanted & (F.col("campaign") == F.lit(cfg.lead_campaign))
+                           & valid_phone("phone", cfg.phone_length))
     leads = rows.groupBy("period", "phone").agg(F.max("doc_id").alias("doc_id"))
-    calls = (src.attempts.where((F.col("campaign") == F.lit(cfg.call_campaign)) & F.col("phone").isNotNull())
-             .join(periods, "period", "left_semi"))
+    calls = src.attempts.where(wanted & (F.col("campaign") == F.lit(cfg.call_campaign)) & F.col("phone").isNotNull())
     best = best_call(calls.select("period", *CALL_COLUMNS), keys=("period", "phone"))
     month_end = F.last_day("sale_ts").cast("timestamp_ntz")
-    sales = (src.sales.where(F.col("sale_ts").isNotNull() & (F.col("sale_ts") <= month_end))
-             .withColumn("period", period_of("sale_ts")).join(periods, "period", "left_semi"))
+    sales = (filter_sales(src.sales, first, last).where(F.col("sale_ts") <= month_end)
+             .withColumn("period", period_of("sale_ts")).where(wanted))
     lead_keys = leads.select("period", "phone")
     by_phone = sales.join(lead_keys.withColumnRenamed("phone", "sale_phone"), ["period", "sale_phone"], "inner") \
                     .select("period", F.col("sale_phone").alias("phone"), *SALE_VALUES)
@@ -103,7 +107,8 @@ def dashboard_by_period(src: Sources, periods: DataFrame, cfg: CampaignConfig =
                      .withColumn("sold", F.coalesce(F.col("sold"), F.lit(False))))
     cols = metric_columns()
     wide = enriched.groupBy("period").agg(*[cols[m].alias(f"m{m}") for m in sorted(cols)])
-    return unpivot_metrics(periods.join(wide, "period", "left"), keep=("period",))
+    every = src.leads.sparkSession.createDataFrame([(p,) for p in periods], "period string")
+    return unpivot_metrics(every.join(wide, "period", "left"), keep=("period",))
 
 
 def backfill_periods(spark: SparkSession, src: Sources, out: str, cfg: CampaignConfig = DEFAULT_CONFIG,
@@ -122,7 +127,6 @@ def backfill_periods(spark: SparkSession, src: Sources, out: str, cfg: CampaignC
     # to the driver and split into batches.
     todo = sorted(r["period"] for r in wanted.collect())
     for i in range(0, len(todo), batch_periods):
-        chunk = spark.createDataFrame([(p,) for p in todo[i:i + batch_periods]], "period string")
-        _write_partitions(dashboard_by_period(src, chunk, cfg).select(
+        _write_partitions(dashboard_by_period(src, todo[i:i + batch_periods], cfg).select(
             "metric_id", "metric", "value", "period"), out)
     return spark.read.schema(BACKFILL_SCHEMA).parquet(out).select("period", "metric_id", "metric", "value")

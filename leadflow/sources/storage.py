@@ -3,6 +3,7 @@ checkpoint folder (`spark.checkpoint.dir`), never on a machine-local disk."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,16 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
+def resumable_path(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The same folder in every run of job `name` with equal `inputs`, so that a stopped run can go on.
+
+    It lies in the configured folder itself, since Spark adds a new one below it for each session.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
+    key = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/leadflow/{name}/{key}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm

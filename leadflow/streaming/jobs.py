@@ -1,26 +1,34 @@
 """Streaming jobs over the raw sources.
 
-All of them read a source with the file stream source (one micro-batch per
-file, or per `max_files` files), keep their progress in a checkpoint folder and
-can be stopped and restarted; `trigger_once` drains what has arrived and stops.
+All of them read a source with the file stream source (up to `max_files` files in
+each micro-batch), keep their progress in a checkpoint folder and can be stopped and
+restarted; `trigger_once` drains what has arrived and stops. A batch writes its own
+reduced rows only; they are merged with those of other batches when the table is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.config import CampaignConfig, DEFAULT_CONFIG
 from leadflow.operators.attribution import SALE_VALUES, attribute_sales, month_sales
-from leadflow.operators.calls import best_call, best_call_order, filter_calls, top_per_key, CALL_COLUMNS
+from leadflow.operators.calls import CALL_COLUMNS, best_call, filter_calls, top_per_key
 from leadflow.operators.leads import campaign_leads
-from leadflow.operators.metrics import funnel_counts
+from leadflow.operators.metrics import FUNNEL_COLUMNS, funnel_counts
 from leadflow.operators.taxonomy import collapse_taxonomy
 from leadflow.sources.tables import SCHEMAS, read_source
-from leadflow.streaming.tables import VersionedTable, stream_source_path
+from leadflow.streaming.tables import PartitionedTable, stream_source_path
 
-BEST_CALL_SCHEMA = SCHEMAS["dial_attempts"].__class__(
-    [SCHEMAS["dial_attempts"][c] for c in CALL_COLUMNS])
+BEST_CALL_SCHEMA = T.StructType([SCHEMAS["dial_attempts"][c] for c in CALL_COLUMNS])
+FUNNEL_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in FUNNEL_COLUMNS])
+DIALER_SCHEMA = T.StructType([*[SCHEMAS["dialer_log"][c] for c in ("log_id", "campaign_id", "status", "duration_s")],
+                              T.StructField("hour", T.TimestampNTZType())])
+HOURLY_SCHEMA = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
+                              T.StructField("calls", T.LongType()), T.StructField("long_effective", T.LongType())])
+#: Files read in one micro-batch, so that a backlog takes few batches.
+MAX_FILES = 1000
 
 
 def _stream(spark: SparkSession, location: str, name: str, max_files: int) -> DataFrame:
@@ -37,24 +45,18 @@ def _run(query_writer, checkpoint: str, trigger_once: bool):
     return query
 
 
-def merge_best_calls(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Best call per phone over the stored best calls and a batch of attempts.
+def best_call_upsert(spark: SparkSession, location: str, target: str, checkpoint: str,
+                     cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
+                     trigger_once: bool = True, on_update=None) -> PartitionedTable:
+    """Keep the month's best call per phone in `target` as attempts arrive.
 
-    Taking the best of bests gives the best overall, whatever the batch split
-    or arrival order; a replayed batch changes nothing.
+    The best of each batch's best calls is the best overall, whatever the batch
+    split or arrival order.
     """
-    return best_call(current.select(*CALL_COLUMNS).unionByName(batch.select(*CALL_COLUMNS)))
-
-
-def best_call_upsert(spark: SparkSession, location: str, target: str, checkpoint: str,
-                     cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = 1,
-                     trigger_once: bool = True, on_update=None):
-    """Keep the month's best call per phone in `target` as attempts arrive."""
-    table = VersionedTable(spark, target, BEST_CALL_SCHEMA)
+    table = PartitionedTable(spark, target, BEST_CALL_SCHEMA, combine=best_call)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        calls = filter_calls(batch, cfg.period, cfg.call_campaign)
-        table.commit(merge_best_calls(table.current(), calls), batch_id)
+        table.replace(best_call(filter_calls(batch, cfg.period, cfg.call_campaign)), batch_id)
         if on_update is not None:
             on_update(table.current(), batch_id)
 
@@ -64,83 +66,80 @@ def best_call_upsert(spark: SparkSession, location: str, target: str, checkpoint
 
 
 def funnel_counts_stream(spark: SparkSession, location: str, target: str, checkpoint: str,
-                         cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = 1,
-                         trigger_once: bool = True) -> VersionedTable:
+                         cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
+                         trigger_once: bool = True) -> PartitionedTable:
     """Keep the month's funnel counts current as attempts arrive.
 
-    Best calls are upserted first; after every batch the funnel is recomputed
-    from the leads and the stored best calls, so repeated or replayed attempts
-    never double count.
+    Every batch stores its best calls and then one row of counts over the leads and
+    all best calls so far, so repeated or replayed attempts never double count. The
+    newest row is the current one.
     """
-    leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg)
-    result = VersionedTable(spark, target + "/funnel", _funnel_schema())
+    leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg).persist()
+    result = PartitionedTable(spark, target + "/funnel", FUNNEL_SCHEMA,
+                              combine=lambda rows: rows.orderBy(F.desc("batch")).limit(1))
 
     def refresh(best: DataFrame, batch_id: int) -> None:
         enriched = leads.join(best, "phone", "left")
-        result.commit(funnel_counts(enriched.withColumn("sold", F.lit(False))), batch_id)
+        result.replace(funnel_counts(enriched.withColumn("sold", F.lit(False))), batch_id)
 
     best_call_upsert(spark, location, target + "/best_calls", checkpoint, cfg, max_files,
                      trigger_once, on_update=refresh)
+    if trigger_once:
+        leads.unpersist()
     return result
 
 
-def _funnel_schema():
-    from pyspark.sql import types as T
-    from leadflow.operators.metrics import FUNNEL_COLUMNS
-    return T.StructType([T.StructField(c, T.LongType(), True) for c in FUNNEL_COLUMNS])
-
-
 def hourly_dialer_counts(spark: SparkSession, location: str, target: str, checkpoint: str,
-                         cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = 1,
-                         trigger_once: bool = True) -> VersionedTable:
+                         cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
+                         trigger_once: bool = True) -> PartitionedTable:
     """Hourly calls and long effective calls per dialer campaign, late rows included.
 
-    Repeated log rows are dropped by log_id in the stream's state; no watermark
-    is set, so a row arriving any time later still counts. The aggregate state
-    holds one row per (campaign, hour), and each batch rewrites that small table.
+    Calls are stored by day and batch. Copies of a call share its time, so only the days
+    that a batch touches are counted again, over distinct calls; the stream itself keeps
+    no state, and a row may arrive any time later.
     """
-    from pyspark.sql import types as T
-    raw = read_source(spark, "dispositions", location)
-    tax = collapse_taxonomy(raw).select("status", "contact_type")
+    tax = collapse_taxonomy(read_source(spark, "dispositions", location)).select("status", "contact_type")
     long_eff = F.coalesce((F.col("contact_type") == F.lit(cfg.effective_type))
                           & (F.coalesce(F.col("duration_s"), F.lit(0)) >= cfg.min_duration_s), F.lit(False))
-    counts = (_stream(spark, location, "dialer_log", max_files).dropDuplicates(["log_id"])
-              .join(tax, "status", "left")
-              .groupBy("campaign_id", F.date_trunc("hour", "call_ts").cast("timestamp_ntz").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("calls"), F.count_if(long_eff).alias("long_effective")))
-    schema = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
-                           T.StructField("calls", T.LongType()), T.StructField("long_effective", T.LongType())])
-    table = VersionedTable(spark, target, schema)
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
+    calls = PartitionedTable(spark, target + "/calls", DIALER_SCHEMA, by=("day", "batch"))
+    counts = PartitionedTable(spark, target + "/counts", HOURLY_SCHEMA, by=("day",))
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "call_ts").cast("timestamp_ntz").alias("hour")
+        day = F.coalesce(F.to_date("call_ts").cast("string"), F.lit("none")).alias("day")
+        calls.replace(batch.select("log_id", "campaign_id", "status", "duration_s", hour, day).distinct(), batch_id)
+        # One value for each calendar day in the batch.
+        days = [r["day"] for r in calls.rows().where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        touched = calls.rows().where(F.col("day").isin(days)).drop("batch").distinct()
+        counts.replace(touched.join(tax, "status", "left").groupBy("day", "campaign_id", "hour").agg(
+            F.count(F.lit(1)).alias("calls"), F.count_if(long_eff).alias("long_effective")))
+
+    writer = _stream(spark, location, "dialer_log", max_files).writeStream.foreachBatch(recount)
     _run(writer, checkpoint, trigger_once)
-    return table
+    return counts
 
 
 def sale_attribution_stream(spark: SparkSession, location: str, target: str, checkpoint: str,
-                            cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = 1,
-                            trigger_once: bool = True) -> VersionedTable:
+                            cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
+                            trigger_once: bool = True) -> PartitionedTable:
     """Keep the credited-sale table current as sale rows arrive.
 
     Whether a sale is credited by phone or by document depends only on the
-    month's leads, so each batch is attributed on its own and merged into the
-    target by per-column maxima, which any arrival order or replay leaves equal.
+    month's leads, so each batch is attributed on its own. The table has the greatest
+    value of each column over all batches, which any arrival order leaves equal.
     """
-    leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg)
+    leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg).persist()
     schema = attribute_sales(spark.createDataFrame([], SCHEMAS["home_sales"]), leads).schema
-    table = VersionedTable(spark, target, schema)
+    table = PartitionedTable(spark, target, schema, combine=lambda rows: rows.groupBy("phone").agg(
+        *[F.max(c).alias(c) for c in SALE_VALUES]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        credited = attribute_sales(month_sales(batch, cfg), leads)
-        merged = table.current().unionByName(credited).groupBy("phone").agg(
-            *[F.max(c).alias(c) for c in SALE_VALUES])
-        table.commit(merged, batch_id)
+        table.replace(attribute_sales(month_sales(batch, cfg), leads), batch_id)
 
     writer = _stream(spark, location, "home_sales", max_files).writeStream.foreachBatch(upsert)
     _run(writer, checkpoint, trigger_once)
+    if trigger_once:
+        leads.unpersist()
     return table
 
 
@@ -151,21 +150,21 @@ def latest_lead_order() -> list:
     return [F.desc_nulls_last("loaded_at"), F.desc_nulls_last("doc_id"), F.desc_nulls_last("mobile")]
 
 
-def merge_lead_snapshot(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Current lead table keyed by (period, campaign, phone) after merging a load."""
-    rows = load.where(F.col("phone").isNotNull() & F.col("campaign").isNotNull())
-    return top_per_key(current.unionByName(rows), ["period", "campaign", "phone"],
+def latest_leads(loads: DataFrame) -> DataFrame:
+    """The most recently loaded row for each (period, campaign, phone) with a phone and campaign."""
+    rows = loads.where(F.col("phone").isNotNull() & F.col("campaign").isNotNull())
+    return top_per_key(rows, ["period", "campaign", "phone"],
                        latest_lead_order() + [F.desc_nulls_last(c) for c in
                                               ("customer_name", "address", "zone", "segment", "arpu")])
 
 
 def lead_snapshot_stream(spark: SparkSession, location: str, target: str, checkpoint: str,
-                         max_files: int = 1, trigger_once: bool = True) -> VersionedTable:
+                         max_files: int = MAX_FILES, trigger_once: bool = True) -> PartitionedTable:
     """Upsert arriving lead loads into the current lead table."""
-    table = VersionedTable(spark, target, SCHEMAS["lead_assignments"])
+    table = PartitionedTable(spark, target, SCHEMAS["lead_assignments"], combine=latest_leads)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(merge_lead_snapshot(table.current(), batch), batch_id)
+        table.replace(latest_leads(batch), batch_id)
 
     writer = _stream(spark, location, "lead_assignments", max_files).writeStream.foreachBatch(upsert)
     _run(writer, checkpoint, trigger_once)

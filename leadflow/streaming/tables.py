@@ -1,72 +1,57 @@
-"""Versioned keyed tables for streaming upserts.
-
-Each committed version is a folder `v=<batch>_<token>` below the table path,
-written by one Spark job; the job's `_SUCCESS` marker makes it visible. The
-current version is the complete one with the highest batch number. Every merge
-used here is idempotent and order-free (best-of, maxima), so a batch replayed
-after a failure writes the same content again and readers may take either copy.
-"""
+"""Result tables of streaming jobs, kept as Parquet partitions that are replaced whole."""
 
 from __future__ import annotations
 
-import re
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadflow.sources.storage import path_exists
 from leadflow.sources.tables import table_path
 
-_VERSION = re.compile(r"^v=(\d+)_[0-9a-f]+$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
 
 def stream_source_path(spark: SparkSession, location: str, name: str) -> str:
     """Path a file stream reads for one source: its folder, or a one-file glob
     when the extract is a single file."""
     path = table_path(location, name)
-    fs, hpath, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
-class VersionedTable:
-    """A keyed result table replaced version by version by streaming batches."""
+class PartitionedTable:
+    """Rows partitioned by `by`, whose partitions are replaced as they are written again.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._written: list[str] = []
+    With a partition for each micro-batch, a batch stores only its own reduced rows, a
+    replayed batch replaces what it wrote before, and `combine` merges the batches when
+    the table is read.
+    """
 
-    def _versions(self) -> list[tuple[int, str]]:
-        fs, hpath, jvm = _fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS")):
-                found.append((int(m.group(1)), name))
-        return sorted(found)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: tuple[str, ...] = ("batch",),
+                 combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark, self.path, self.by, self.combine = spark, path.rstrip("/"), by, combine
+        kinds = [T.StructField(c, T.LongType() if c == "batch" else T.StringType()) for c in by]
+        self.columns = schema.names
+        self.schema = T.StructType([*schema.fields, *kinds])
 
-    def current(self) -> DataFrame:
-        """The latest complete version, or an empty table."""
-        versions = self._versions()
-        if not versions:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Write `rows`, replacing only the partitions they belong to."""
+        if batch_id is not None:
+            rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        (rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.by).parquet(self.path))
+
+    def rows(self) -> DataFrame:
+        """Everything stored, with the partition columns."""
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[-1][1]}")
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write `df` as the version of `batch_id`; drop versions this object wrote before."""
-        name = f"v={batch_id:012d}_{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        previous, self._written = self._written, [name]
-        for old in previous:
-            fs, hpath, _ = _fs(self.spark, f"{self.path}/{old}")
-            fs.delete(hpath, True)
+    def current(self) -> DataFrame:
+        """The table's present content."""
+        return self.combine(self.rows()).select(*self.columns)

@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
+from leadflow import jobs
 from leadflow.config import DEFAULT_CONFIG, METRIC_NAMES
 from leadflow.operators.metrics import pivot_metrics
 from leadflow.plans.reference_sql import reference_sql
-from leadflow.sources.tables import SCHEMAS, conform, read_source
+from leadflow.plans.refresh import dashboard_by_period
+from leadflow.sources.tables import SCHEMAS, conform, load_sources, read_source
 from leadflow.streaming import jobs as st
 
 
@@ -94,3 +96,25 @@ def test_hourly_dialer_stream_keeps_dedupe_state_across_restarts(spark, data_roo
     table = st.hourly_dialer_counts(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", DEFAULT_CONFIG)
     assert diff(table.current().collect(),
                 duckdb_rows(reference_sql("streaming_hourly_dialer_counts"), src)) == ""
+
+
+def test_a_batch_leaves_the_files_of_earlier_batches(spark, data_root):
+    src, work, files = _prepare(spark, data_root, "dial_attempts")
+    run = lambda: st.best_call_upsert(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", max_files=1)
+    _stage(files[:2], f"{work}/in/dial_attempts.parquet")
+    run()
+    before = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{work}/out/batch=0") for f in names}
+    _stage(files[2:], f"{work}/in/dial_attempts.parquet")
+    table = run()
+    after = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{work}/out/batch=0") for f in names}
+    assert before and before == after
+    assert diff(table.current().collect(), duckdb_rows(reference_sql("best_call"), src)) == ""
+
+
+def test_backfill_reads_only_its_months_and_skips_finished_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plan = dashboard_by_period(load_sources(spark, folder), ["202606", "202607"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("In(period, [202606,202607])") >= 2 and "GreaterThanOrEqual(sale_ts,2026-06-01T00:00)" in plan
+    out = fresh(spark, "backfill")
+    first = jobs.backfill_periods(spark, folder, out=out).inputFiles()
+    assert sorted(first) == sorted(jobs.backfill_periods(spark, folder, out=out).inputFiles())
