@@ -27,6 +27,7 @@ from leadflow.operators.metrics import funnel_counts as _funnel, reason_counts a
 from leadflow.operators.metrics import sales_by_plan_group as _plan_groups
 from leadflow.operators.taxonomy import collapse_taxonomy as _collapse, tag_reasons as _tag
 from leadflow.plans import analysis as an
+from leadflow.plans import followup as fu
 from leadflow.plans import refresh as rf
 from leadflow.plans import reports as rp
 from leadflow.sources import sinks
@@ -331,6 +332,34 @@ def conform_sources(spark: SparkSession, source_dir: str, cfg: CampaignConfig =
     return out
 
 
+# ------------------------------------------------------------ follow-up
+
+
+def next_call_list(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """The month's leads still worth dialling, in the order to call them."""
+    return fu.next_call_list(_src(spark, source_dir), cfg)
+
+
+def agent_sale_credit(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Every home sale with the agent who last reached the customer before it."""
+    return fu.agent_sale_credit(_src(spark, source_dir), cfg)
+
+
+def do_not_call_audit(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Customers who asked not to be called again, and the calls they got afterwards."""
+    return fu.do_not_call_audit(_src(spark, source_dir), cfg)
+
+
+def agent_shifts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Every agent's working shifts, with calls and talk time."""
+    return fu.agent_shifts(_src(spark, source_dir), cfg)
+
+
+def assignment_cohorts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Purchases of leads by the month of their first assignment, month by month."""
+    return fu.assignment_cohorts(_src(spark, source_dir), cfg)
+
+
 # ------------------------------------------------------------ jobs that write
 
 
