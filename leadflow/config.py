@@ -116,6 +116,23 @@ REASON_RULES: dict[int, tuple[str, tuple[str, ...]]] = {
     31: ("any", ("90 DIAS", "90 DÍAS")),
 }
 
+
+@dataclass(frozen=True)
+class CampaignRules:
+    """How one lead campaign groups its plans and no-sale reasons, written like `PLAN_GROUPS` and `REASON_RULES`."""
+
+    lead_campaign: str
+    plan_groups: dict[str, tuple[str, ...]]
+    reasons: dict[str, tuple[str, tuple[str, ...]]]
+
+
+PORTFOLIO = (
+    CampaignRules("XSELL_MOBILE_NO_HOME",
+                  {"A": ("5116", "5116_F"), "B": ("5143", "5143_F", "900")},
+                  {"PRICE": ("any", ("PRECIO",)), "RIVAL": ("any", ("OTRO OPERADOR", "MEJORES PROMOCIONES"))}),
+    CampaignRules("XSELL_PREPAID_HOME", {"C": ("5120", "5201")}, {"MINTIC": ("all", ("MINTIC", "NO VENTA"))}),
+)
+
 # Keys of the dashboard document for metrics 1-14, and of its nested
 # "no-sale breakdown" for the reasons the page shows (20, 22, 25, 26, 30 and
 # 31 are not shown there).

@@ -10,12 +10,13 @@ checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadflow.config import CampaignConfig, DEFAULT_CONFIG
+from leadflow.config import CampaignConfig, CampaignRules, DEFAULT_CONFIG, PORTFOLIO
 from leadflow.functions.expressions import valid_phone
 from leadflow.operators import attribution as att
 from leadflow.operators import calls as cl
@@ -32,7 +33,7 @@ from leadflow.plans import refresh as rf
 from leadflow.plans import reports as rp
 from leadflow.sources import sinks
 from leadflow.sources.storage import resumable_path, work_path
-from leadflow.sources.tables import SCHEMAS, load_sources, read_source
+from leadflow.sources.tables import SCHEMAS, load_sources, read_raw, read_source, table_path
 from leadflow.streaming import jobs as st
 
 C = DEFAULT_CONFIG
@@ -315,21 +316,24 @@ def sale_propensity_scores(spark: SparkSession, source_dir: str, cfg: CampaignCo
     return propensity.propensity_scores(_src(spark, source_dir), cfg, train_periods)
 
 
-def conform_sources(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
-    """The five sources read with declared schemas: one row per (table, column)
-    with its type and the table's row count."""
-    src = _src(spark, source_dir)
-    frames = {"lead_assignments": src.leads, "dial_attempts": src.attempts, "dialer_log": src.dialer,
-              "dispositions": src.dispositions, "home_sales": src.sales}
-    out = None
-    for name, df in frames.items():
-        cols = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                  F.lit(f.dataType.simpleString()).alias("data_type"))
-                         for f in df.schema.fields])
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.inline(cols), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+def conform_sources(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
+                    out: str | None = None) -> DataFrame:
+    """Store the source system's own extracts under working names and types, ready for every other job.
+
+    Extra columns are kept. Returns one row for each stored column: its table, name and
+    type, the table's rows and how many of them have a value.
+    """
+    out = out or work_path(spark, "conformed", fresh=True)
+    parts = []
+    for name in SCHEMAS:
+        read_raw(spark, name, source_dir).write.parquet(table_path(out, name))
+        stored = spark.read.parquet(table_path(out, name))
+        filled = stored.agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"`{c}`").alias(f"n{i}") for i, c in enumerate(stored.columns)])
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col(f"n{i}").alias("filled"))
+                            for i, (c, kind) in enumerate(stored.dtypes)])
+        parts.append(filled.select(F.lit(name).alias("table_name"), "rows", F.inline(columns))
+                     .select("table_name", "column_name", "data_type", "rows", "filled"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------ follow-up
@@ -360,6 +364,12 @@ def assignment_cohorts(spark: SparkSession, source_dir: str, cfg: CampaignConfig
     return fu.assignment_cohorts(_src(spark, source_dir), cfg)
 
 
+def campaign_portfolio_dashboard(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
+                                 portfolio: tuple[CampaignRules, ...] = PORTFOLIO) -> DataFrame:
+    """Funnel, sales and no-sale reasons of several lead campaigns, each by its own rules."""
+    return fu.campaign_portfolio_dashboard(_src(spark, source_dir), portfolio, cfg)
+
+
 # ------------------------------------------------------------ jobs that write
 
 

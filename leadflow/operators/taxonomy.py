@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +24,11 @@ def lookup_disposition(df: DataFrame, taxonomy: DataFrame, how: str = "left",
     return df.join(taxonomy.select("status", *cols), "status", how)
 
 
-def reason_test(metric_id: int, label: str = "label") -> F.Column:
-    """True when the folded label meets the metric's substring test; NULL label is false."""
-    mode, texts = REASON_RULES[metric_id]
-    folded = fold_text(label)
-    tests = [folded.contains(fold_literal(t)) for t in texts]
-    combined = tests[0]
-    for t in tests[1:]:
-        combined = (combined & t) if mode == "all" else (combined | t)
-    return F.coalesce(combined, F.lit(False))
+def meets_rule(rule: tuple[str, tuple[str, ...]], label: str = "label") -> F.Column:
+    """True when the folded label passes the (mode, texts) substring test; NULL label is false."""
+    mode, texts = rule
+    tests = [fold_text(label).contains(fold_literal(t)) for t in texts]
+    return F.coalesce(reduce(and_ if mode == "all" else or_, tests), F.lit(False))
 
 
 def reason_column(metric_id: int) -> str:

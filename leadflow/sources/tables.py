@@ -44,6 +44,23 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES = tuple(SCHEMAS)
 
+# The source system's own table for each source, and its column names where they differ.
+RAW_TABLES: dict[str, tuple[str, dict[str, str]]] = {
+    "lead_assignments": ("raw_leads", {
+        "periodo": "period", "NombreCampana": "campaign", "telenum": "phone", "Celular1": "mobile",
+        "NumeroIdentificacion": "doc_id"}),
+    "dial_attempts": ("raw_attempts", {
+        "phone_number_dialed": "phone", "periodo": "period", "campana": "campaign", "gestionado": "managed",
+        "contacto": "contacted", "contacto_efectivo": "effective", "prioridad": "priority", "call_date": "call_ts"}),
+    "dialer_log": ("raw_dialer_log", {
+        "phone_number_dialed": "phone", "length_in_sec": "duration_s", "call_date": "call_ts"}),
+    "dispositions": ("raw_dispositions", {
+        "STATUS": "status", "CONCATENADO": "label", "TIPO_CONTACTO": "contact_type"}),
+    "home_sales": ("raw_sales", {
+        "NUMERO_DE_VENTA": "sale_phone", "cedula_cliente": "doc_id", "FECHA_DE_VENTA": "sale_ts",
+        "fecha_venta": "sale_ts_alt", "ptar": "plan", "INTERNET": "internet", "VOZ": "voice", "TV": "tv"}),
+}
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -62,9 +79,12 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
-                options: Mapping[str, str] | None = None) -> DataFrame:
+                options: Mapping[str, str] | None = None, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Read one raw source with its declared schema.
 
+    `mapping` goes from raw to working column names, for databases and formats other than
+    Parquet. A declared column that they lack is an error.
+
     `location` is a folder of extracts for file formats, or a JDBC URL with
     `fmt="jdbc"`; for JDBC the caller passes `dbtable`, credentials and, for a
     parallel read, `partitionColumn`/`lowerBound`/`upperBound`/`numPartitions`
@@ -72,24 +92,33 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     """
     if fmt == "jdbc":
         df = spark.read.format("jdbc").option("url", location).options(**(options or {})).load()
-        return conform(df, {}, SCHEMAS[name])
+        return conform(df, mapping or {}, SCHEMAS[name], required=True)
     reader = spark.read.options(**(options or {}))
     if fmt == "parquet":
         return reader.schema(SCHEMAS[name]).parquet(table_path(location, name))
     df = reader.format(fmt).load(table_path(location, name))
-    return conform(df, {}, SCHEMAS[name])
+    return conform(df, mapping or {}, SCHEMAS[name], required=True)
+
+
+def read_raw(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """One source from the source system's own extract below `location`, with working names, declared types and any extra columns."""
+    table, mapping = RAW_TABLES[name]
+    return conform(spark.read.parquet(table_path(location, table)), mapping, SCHEMAS[name], required=True)
 
 
-def conform(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType, required: bool = False) -> DataFrame:
     """Rename raw columns to working names and cast them to the declared types.
 
     `mapping` goes from raw name to working name; raw names may hold spaces,
-    accents or mixed case. Declared columns missing from the input are added as
-    NULL; columns outside the schema are kept unchanged after the declared ones.
+    accents or mixed case. Declared columns missing from the input are an error if
+    `required`, and added as NULL otherwise; columns outside the schema are kept unchanged after the declared ones.
     A text period such as `202607.0` is not expected: periods are cast to text
     as they are, so a numeric `202607` becomes `'202607'`.
     """
     renamed = {mapping.get(c, c): c for c in df.columns}
+    missing = [name for name in schema.names if name not in renamed]
+    if required and missing:
+        raise ValueError(f"columns {missing} are missing; the input has {df.columns}")
     declared = []
     for field in schema.fields:
         if field.name in renamed:

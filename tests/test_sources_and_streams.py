@@ -6,6 +6,7 @@ import os
 import shutil
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
@@ -37,6 +38,20 @@ def test_conform_renames_raw_columns_and_keeps_extras(spark):
         ("202607", "CAMP", "3001234567", " 123", None, "x")
 
 
+def test_conformed_extracts_feed_the_other_jobs(spark, data_root):
+    out = fresh(spark, "conformed")
+    stored = jobs.conform_sources(spark, os.path.join(data_root, "sf0.01"), out=out).collect()
+    types = {(r.table_name, r.column_name): r.data_type for r in stored}
+    assert types["dial_attempts", "period"] == "string" and types["lead_assignments", "lote_carga"] == "int"
+    assert all(r.filled for r in stored)
+    assert jobs.campaign_dashboard(spark, out).where("metric_id = 1").first().value > 0
+
+
+def test_missing_columns_are_an_error(spark):
+    with pytest.raises(ValueError, match="phone"):
+        conform(spark.range(1).withColumnRenamed("id", "log_id"), {}, SCHEMAS["dialer_log"], required=True)
+
+
 def test_jdbc_source_reads_in_parallel(spark, data_root):
     # An embedded in-memory Derby database inside this JVM; no server or port.
     url = f"jdbc:derby:memory:leadflow{uuid.uuid4().hex[:6]};create=true"
