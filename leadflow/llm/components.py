@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +13,35 @@ from leadflow.llm.common import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that `edges` (`a`, `b`) connect it with.
 
-    In each round all nodes are ranked, by themselves or in every second one by a new hash, every node takes the label of its
-    first neighbour or its own, and edges are drawn between labels instead, until none is
-    left. The first order ends a star around its smallest node at once, and ranks by
-    chance shorten a path by a third, whatever its order. Nodes without an edge to another aren't returned.
+    In each round every node moves to its first neighbour, or stays if it comes first, and
+    from there on to that one's own target. Edges are then drawn between targets, until none
+    is left. The order by node ends stars at once; later rounds take every other time an
+    order by chance, which shortens a path to about a third, whatever its order. Nodes
+    without an edge to another aren't returned.
     """
-    def both_ways(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a <> b")
-        return saved(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    def between(pairs: DataFrame) -> DataFrame:
+        return saved(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    edges = both_ways(edges)
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    turn = 0
+    edges = between(edges)
+    moves = []
     while not edges.isEmpty():
-        turn += 1
-        rank_a, rank_b = (F.struct((F.lit(0) if turn % 2 else F.xxhash64(F.lit(turn), F.col(end))).alias("rank"), F.col(end).alias("node")) for end in "ab")
-        first = saved(edges.groupBy("a").agg(F.min(rank_b).alias("near")).select("a", F.least(rank_a, "near")["node"].alias("to")))
-        labels = saved(labels.join(first, F.col("component") == F.col("a"), "left")
-                       .select("node", F.coalesce("to", "component").alias("component")))
-        ends = first.select(F.col("a").alias("b"), F.col("to").alias("b_to"))
-        edges = both_ways(edges.join(first, "a").join(ends, "b").select(F.col("to").alias("a"), F.col("b_to").alias("b")))
+        by_chance = len(moves) > 1 and len(moves) % 2 == 0
+        rank_a, rank_b = (F.struct((F.xxhash64(F.lit(len(moves)), end) if by_chance else F.lit(0)).alias("rank"),
+                                   F.col(end).alias("node")) for end in "ab")
+        both_ways = edges.union(edges.select("b", "a"))
+        first = both_ways.groupBy("a").agg(F.min(rank_b).alias("near")).select("a", F.least(rank_a, "near")["node"].alias("to"))
+        onward = first.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        moved = saved(first.join(onward, "to").select(F.col("a").alias("node"), F.col("end").alias("component")))
+        moves.append(moved)
+        edges = between(edges.join(moved.toDF("a", "to_a"), "a").join(moved.toDF("b", "to_b"), "b")
+                        .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    if not moves:
+        return edges.toDF("node", "component")
+
+    def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return (earlier.join(later.toDF("component", "end"), "component", "left")
+                .select("node", F.coalesce("end", "component").alias("component")))
+
+    labels = reduce(followed, reversed(moves))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
