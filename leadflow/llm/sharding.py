@@ -1,113 +1,138 @@
 """Balanced shards that keep linked documents together, by label propagation with quotas.
 
-Documents with equal texts are linked. Each starts in a shard that a hash gives it; in
-every round the groups that haven't settled ask for the shard where most of their members
-are, then for their next choice, and move there as long as its quota has room. Documents
-without links fill the rest. A last pass evens the counts: it lines all documents up by
-shard, linked ones in the middle, and cuts the line into equal parts, so that the cuts
-fall between documents without links.
-
-All steps are joins and grouped counts. A group larger than an eighth of a shard moves in
-parts of that size, so no step needs one group or one shard in one task.
+Documents with equal texts are linked. The largest groups are placed first, each whole in
+the fullest shard that still holds it; only a group that no shard has room for is split,
+over the shards with the most room. Smaller groups then start in the shards that a hash
+gives their members; in every round those that haven't settled ask for the shard where most
+of their members are, then for their next choice, and move there as long as it has room.
+What is left and documents without links fill up the shards.
+
+Groups are counted, never gathered: rows are lined up by where their group belongs, and
+the line is cut where a shard's share of it ends. So no step needs one group or one shard
+in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import documents, saved
 
 #: Units asking for a shard are admitted by these many batches.
 BATCHES = 256
+#: Groups of more than this part of a shard are placed one by one; there are at most as many for each shard.
+LARGE = 64
+
 
+def place_largest(sizes: list[int], room: list[int]) -> list[list[tuple[int, int]]]:
+    """For each group, the largest first, the shards it goes to and how many of its rows each gets; `room` shrinks."""
+    places = []
+    for size in sizes:
+        places.append([])
+        while size:
+            holding = [shard for shard, free in enumerate(room) if free >= size]
+            shard = min(holding, key=room.__getitem__) if holding else max(range(len(room)), key=room.__getitem__)
+            rows = min(size, room[shard])
+            places[-1].append((shard, rows))
+            room[shard] -= rows
+            size -= rows
+    return places
 
-def _settle(units: DataFrame, shards: int, quota: float, turn: int) -> DataFrame:
+
+def _settle(units: DataFrame, room: list[int], turn: int) -> DataFrame:
     """One round: units without a `shard` ask for their choice number `turn` and get it if there is room."""
+    other = F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(len(room))).cast("int")
     asking = units.where("shard IS NULL").select(
-        "text_hash", "part", "n", F.coalesce(F.get("choices", F.lit(turn)), F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(shards))
-                                             .cast("int")).alias("wish"),
-        F.pmod(F.xxhash64("text_hash", "part"), F.lit(BATCHES)).cast("int").alias("batch"))
+        "text_hash", "n", F.coalesce(F.get("choices", F.lit(turn)), other).alias("wish"),
+        F.pmod(F.xxhash64("text_hash"), F.lit(BATCHES)).cast("int").alias("batch"))
     taken = units.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("n").alias("taken"))
     sizes = asking.groupBy("wish", "batch").agg(F.sum("n").alias("n"))  # at most shards * BATCHES rows
     before = (sizes.alias("a").join(sizes.alias("b"), (F.col("a.wish") == F.col("b.wish")) & (F.col("b.batch") <= F.col("a.batch")))
               .groupBy("a.wish", "a.batch").agg(F.sum("b.n").alias("upto")))
     admitted = (before.join(taken, before["wish"] == taken["shard"], "left")
-                .where(F.col("upto") + F.coalesce("taken", F.lit(0)) <= quota)
+                .where(F.col("upto") + F.coalesce("taken", F.lit(0)) <= F.get(F.array(*map(F.lit, room)), F.col("wish")))
                 .select("wish", "batch", F.col("wish").alias("new_shard")))
-    moved = (asking.join(F.broadcast(admitted), ["wish", "batch"]).select("text_hash", "part", "new_shard"))
-    return (units.join(moved, ["text_hash", "part"], "left")
+    moved = asking.join(F.broadcast(admitted), ["wish", "batch"]).select("text_hash", "new_shard")
+    return (units.join(moved, "text_hash", "left")
             .withColumn("shard", F.coalesce("shard", "new_shard")).drop("new_shard"))
 
 
-def _part(parts: Column) -> Column:
-    """Which part of its group a document moves with."""
-    return F.pmod(F.xxhash64("doc_id", F.lit("part")), F.coalesce(parts, F.lit(1))).cast("int")
-
-
-def propagate_labels(rows: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
-    """Where the members of each group of two or more settle: `text_hash`, `part`, `parts`, `shard`."""
-    most = max(1.0, total / shards / 8)
-    large = (rows.groupBy("text_hash").agg(F.count("*").alias("n")).where(F.col("n") > most)  # at most 8 * shards rows
-             .select("text_hash", F.ceil(F.col("n") / most).cast("int").alias("parts")))
-    votes = (rows.join(F.broadcast(large), "text_hash", "left").withColumn("part", _part(F.col("parts")))
-             .withColumn("start", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-             .groupBy("text_hash", "part", "start").agg(F.count("*").alias("n"), F.max("parts").alias("parts")))
-    units = (votes.groupBy("text_hash", "part")
-             .agg(F.sum("n").alias("n"), F.max("parts").alias("parts"),
-                  F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("less"), "start"))).getField("start").alias("choices"))
-             .where((F.col("n") > 1) | F.col("parts").isNotNull()).withColumn("shard", F.lit(None).cast("int")))
-    units = saved(units)
+def propagate_labels(units: DataFrame, room: list[int], rounds: int) -> DataFrame:
+    """`units` with the `shard` where each settles, within the `room` of all shards; null where none had any."""
+    units = units.withColumn("shard", F.lit(None).cast("int"))
     for turn in range(rounds):
-        units = saved(_settle(units, shards, total / shards * 0.9, turn))
+        units = saved(_settle(units, room, turn))
         if not units.where("shard IS NULL").limit(1).count():
             break
-    return units.select("text_hash", "part", "parts", F.coalesce(
-        "shard", F.pmod(F.xxhash64("text_hash", "part"), F.lit(shards)).cast("int")).alias("shard"), "n")
+    return units
 
 
 def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Every row of `docs` with its `shard`, 0 to `shards` - 1, and its `slot` there, gapless from 0.
 
-    Shards differ by one row at most. Equal texts share a shard unless they are too many
-    or a cut falls among them. Also returns `doc_id`, `size` (UTF-8 bytes of the text and
-    eight for the id) and `text_crc32`. A null text counts as an empty one; repeated rows
-    and rows without an id take a slot each; other columns take no part.
+    Shards differ by one row at most. Equal texts share a shard unless none has room for
+    all of them; then they fill as few as possible. Also returns `doc_id`, `size` (UTF-8
+    bytes of the text and eight for the id) and `text_crc32`. A null text counts as an
+    empty one; repeated rows and rows without an id take a slot each; other columns take
+    no part.
     """
     rows = saved(documents(docs, id_col, text_col).select(
         "doc_id", (F.octet_length("text") + 8).cast("long").alias("size"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
         F.unhex(F.md5("text")).alias("text_hash")))
     total = rows.count()
-    settled = saved(propagate_labels(rows, total, shards, rounds))
-    linked = {row.shard: row.n for row in settled.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    room = [max(0.0, total / shards - linked.get(shard, 0)) for shard in range(shards)]
-    # Documents without links: a hash between 0 and 1 falls into a shard's part of all the room.
-    chance = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 << 30)) / float(1 << 30) * (sum(room) or 1)
-    free_shard, upto = F.lit(shards - 1), sum(room)
-    for shard in reversed(range(shards)):
-        upto -= room[shard]
-        free_shard = F.when(chance < upto + room[shard], shard).otherwise(free_shard)
-    large = F.broadcast(settled.where("parts IS NOT NULL").select("text_hash", "parts").distinct())
-    labelled = (rows.join(large, "text_hash", "left").withColumn("part", _part(F.col("parts"))).drop("parts")
-                .join(settled.select("text_hash", "part", "shard"), ["text_hash", "part"], "left"))
-    side = F.when(F.col("shard").isNotNull(), 1).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(2)) * 2)
-    line = ("label", "side", "text_hash", "doc_id")
-    placed = saved(labelled.withColumn("side", side).withColumn("label", F.coalesce("shard", free_shard))
-                   .select("doc_id", "size", "text_crc32", *line[:3]).repartitionByRange(*line).sortWithinPartitions(*line)
-                   .withColumn("place", F.monotonically_increasing_id()).drop(*line[:3]))
+    votes = (rows.groupBy("text_hash", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("start"))
+             .agg(F.count("*").alias("n")))
+    units = saved(votes.groupBy("text_hash").agg(
+        F.sum("n").alias("n"),
+        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("less"), "start"))).getField("start").alias("choices"))
+        .where("n > 1"))
+    is_large = F.col("n") * (LARGE * shards) > total
+    large = sorted((-row.n, bytes(row.text_hash)) for row in units.where(is_large).select("text_hash", "n").collect())
+    size = [total // shards + (shard < total % shards) for shard in range(shards)]
+    room = [*size]
+    places = place_largest([-less for less, _ in large], room)
+    settled = propagate_labels(units.where(~is_large), room, rounds)
+    whole = {row.shard: row.n for row in settled.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+
+    # The line: split groups with labels below 0, whole ones by shard, groups without a shard, and the other documents.
+    labels, stretches = [], []
+    for (_, text_hash), parts in zip(large, places):
+        if len(parts) == 1:
+            (shard, n), = parts
+            whole[shard] = whole.get(shard, 0) + n
+            labels.append((text_hash, shard))
+        else:
+            labels.append((text_hash, -len(large) + len(labels)))
+            stretches += parts
+    stretches += sorted(whole.items())
+    for shard, n in stretches:
+        size[shard] -= n
+    stretches += sorted(enumerate(size), key=lambda rest: -rest[1])
+    large = F.broadcast(docs.sparkSession.createDataFrame(labels, "text_hash binary, large_label int"))
+    # The rows of a large group need no partner in the second join and are spread over its tasks.
+    part = F.when(F.col("large_label").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)))
+    labelled = (rows.join(large, "text_hash", "left").withColumn("part", part.cast("int"))
+                .join(settled.select("text_hash", F.lit(0).alias("part"), F.coalesce("shard", F.lit(shards)).alias("label")),
+                      ["text_hash", "part"], "left"))
+    line = ("label", "text_hash", "doc_id")
+    placed = saved(labelled.withColumn("label", F.coalesce("large_label", "label", F.lit(shards + 1)))
+                   .select("size", "text_crc32", *line).repartitionByRange(*line).sortWithinPartitions(*line)
+                   .withColumn("place", F.monotonically_increasing_id()).drop("label", "text_hash"))
     # A place is the partition's number and, in the lower 33 bits, the row's within it.
     ends = {row.part: row.n for row in placed.groupBy(F.shiftright("place", 33).alias("part")).agg(F.count("*").alias("n")).collect()}
-    before, starts = 0, []
+    first, filled, cuts = 0, [0] * shards, []
+    for shard, n in stretches:
+        cuts.append((first, first + n, shard, filled[shard] - first))
+        first += n
+        filled[shard] += n
+    before, pieces = 0, []
     for part in sorted(ends):
-        starts.append((part, before))
+        pieces += [(part, before, *cut) for cut in cuts if cut[0] < before + ends[part] and cut[1] > before]
         before += ends[part]
-    starts = docs.sparkSession.createDataFrame(starts, "part long, before long")
+    pieces = docs.sparkSession.createDataFrame(pieces, "part long, before long, first long, end long, shard int, shift long")
     rank = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)
-    low, more = divmod(total, shards)
-    edge = more * (low + 1)  # the first shards have one row more
-    shard = F.when(rank < edge, F.floor(rank / (low + 1))).otherwise(more + F.floor((rank - edge) / max(1, low))).cast("int")
-    first = F.col("shard") * low + F.least(F.col("shard"), F.lit(more))
-    return (placed.withColumn("part", F.shiftright("place", 33)).join(F.broadcast(starts), "part")
-            .withColumn("rank", rank).withColumn("shard", shard)
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("rank") - first).alias("slot")))
+    return (placed.withColumn("part", F.shiftright("place", 33)).join(F.broadcast(pieces), "part")
+            .where((rank >= F.col("first")) & (rank < F.col("end")))
+            .select("doc_id", "size", "text_crc32", "shard", (rank + F.col("shift")).alias("slot")))
