@@ -7,10 +7,12 @@ Every stage reads what the one before has written, so a run that fails loses one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_table
+from leadflow.llm.common import read_table, saved
 from leadflow.llm.exact_dedup import exact_duplicates
 from leadflow.llm.jobs import TOXIC_FROM, held_out
 from leadflow.llm.near_dedup import near_duplicates
@@ -34,14 +36,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFra
     return score_toxicity(docs, grammar, out_col=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` with a number of its own for every row as `name`, which stays the same however often they are read.
+
+    Rows straight from files are numbered by file and place there; others are saved first.
+    """
+    if not docs.inputFiles() or not docs._jdf.queryExecution().analyzed().children().isEmpty():
+        return saved(docs.withColumn(name, F.monotonically_increasing_id()))
+    paths = sorted(row.file_path for row in docs.select("_metadata.file_path").distinct().collect())
+    path, file = _new_column(docs, "path"), _new_column(docs, "file")
+    files = docs.sparkSession.createDataFrame([*zip(paths, range(len(paths)))], f"{path} string, {file} long")
+    return (docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(name))
+            .join(F.broadcast(files), path).withColumn(name, F.shiftleft(file, 40) + F.col(name)).select(*docs.columns, name))
+
+
+def _drop_copies(docs: DataFrame, find: Callable[..., DataFrame], without_id: int) -> DataFrame:
+    """The rows of `docs` that `find` keeps; `without_id` is added to the numbers of rows that lack a doc_id."""
+    row = _new_column(docs, "row")
+    docs = _numbered(docs, row).withColumn(row, F.col(row) + F.when(F.col("doc_id").isNull(), without_id).otherwise(0))
+    copies = find(docs, id_col=row).where("NOT kept").select(F.col("doc_id").alias(row))
+    return docs.join(copies, row, "left_anti").drop(row)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One document of each text. Rows that repeat a doc_id or lack one stay, as it can't tell them apart."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    """One row of each text, with a doc_id if any has one, whether or not rows repeat ids."""
+    return _drop_copies(docs, exact_duplicates, -1 << 62)  # the largest number stays
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One document of each group of near copies; texts without words and rows without an id stay."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    """One row of each group of near copies, with a doc_id if any has one; texts without words stay."""
+    return _drop_copies(docs, near_duplicates, 1 << 62)  # the smallest number stays
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

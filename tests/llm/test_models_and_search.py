@@ -89,3 +89,18 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
     assert set(kept["exact_dedup"]) - set(kept["near_dedup"]) == {303}
     assert kept["secrets"][304] == "[secret]"
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept["secrets"])
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark, tmp_path):
+    near = " ".join(f"n{i}" for i in range(60))
+    rows = [(5, "A"), (9, "A"), (5, "B"), (7, "C"), (7, "C"), (None, "D"), (None, "D"), (3, "E"), (None, "E"), (None, "F"), (4, "F"),
+            (5, near), (5, near + " more"), (None, near + " words"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents")
+    for docs in (docs, spark.read.parquet(f"{tmp_path}/documents")):
+        for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+            docs = stage(spark, docs, str(tmp_path))
+        kept = docs.collect()
+        assert sorted((row.text or "")[:1] for row in kept) == ["", "A", "B", "C", "D", "E", "F", "n"]
+        assert {row.doc_id for row in kept if row.text in ("E", "F")} == {3, 4}
+        assert [row.doc_id for row in kept if row.text and row.text.startswith("n")] == [5]
