@@ -44,7 +44,10 @@ BASE_RULES = (
 )
 #: Forms that only secrets have: key files, signed web tokens, access tokens of code hosts and chats.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the END line, whatever lies between; without one, as far as headers, base64 and (escaped) line breaks go.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+                        r"|(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|[A-Za-z0-9+/=\s\\])*+)"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
