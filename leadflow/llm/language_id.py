@@ -35,10 +35,16 @@ def codewords(languages: int, most_bits: int = 31) -> np.ndarray:
     """A row of -1 and 1 for each language: all ways to part them in two, or many of these."""
     if languages <= 5:
         parts = range(1, 1 << max(1, languages - 1))
-    else:
-        draws = np.random.default_rng(languages).integers(1, 1 << min(62, languages - 1), 4 * most_bits)
-        parts = list(dict.fromkeys(draws.tolist()))[:most_bits]
-    return np.array([[1 if part >> language & 1 else -1 for part in parts] for language in range(languages)], np.float32)
+        return np.array([[1 if part >> language & 1 else -1 for part in parts] for language in range(languages)], np.float32)
+    draw = np.random.default_rng(languages)
+    while True:
+        sides = draw.integers(0, 2, (4 * most_bits, languages))
+        sides ^= sides[:, -1:]  # the last language is always on side 0, so that no part mirrors another
+        parts = [part for part in dict.fromkeys(map(tuple, sides.tolist())) if any(part)][:most_bits]
+        codes = np.array(parts, np.float32).T * 2 - 1
+        if len(np.unique(codes, axis=0)) == languages:
+            return codes
+        most_bits += 1
 
 
 def fit_bits(features: np.ndarray, targets: np.ndarray, steps: int = 150, rate: float = 0.5) -> np.ndarray:

@@ -53,7 +53,7 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_codewords_differ():
-    for n in (1, 2, 4, 6, 40):
+    for n in (1, 2, 4, 6, 40, 64, 300):
         assert len({tuple(word) for word in codewords(n).tolist()}) == n
 
 
