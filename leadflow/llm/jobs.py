@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.common import read_table
 from leadflow.llm.exact_dedup import exact_duplicates
+from leadflow.llm.fill_in_middle import fill_in_middle, restored
+from leadflow.llm.filter_audit import count_failures, filter_interactions
 from leadflow.llm.language_id import identify_languages, learn_languages
+from leadflow.llm.learned_partitions import near_vectors
 from leadflow.llm.line_dedup import drop_shared_lines
 from leadflow.llm.near_dedup import near_duplicates
 from leadflow.llm.packing import pack_documents
@@ -107,3 +110,22 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Drop lines that three or more documents share, and fingerprint what is left of each."""
     return drop_shared_lines(read_table(spark, corpus_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one by cosine, found in learned partitions."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return near_vectors(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def filter_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, and what good and toxic documents go with it."""
+    return filter_interactions(count_failures(*(read_table(spark, corpus_dir, name) for name in ("documents", "labels"))))
+
+
+def middles_filled_in(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, rebuild their texts, and fingerprint both."""
+    docs = fill_in_middle(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("filled.n_lines").alias("n"), "filled.form", "filled.prefix_chars", "filled.middle_chars",
+                       F.sha2("filled.text", 256).alias("output_sha256"),
+                       F.sha2(restored("filled.text", "filled.form"), 256).alias("restored_sha256"))
