@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.sources.storage import shared_root
+from leadflow.sources.storage import shared_root, work_path
 from leadflow.sources.tables import table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -38,6 +38,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like `saved`, as a table whose size the planner reads from its files.
+
+    A checkpoint keeps the estimate of the plan behind it, which every join multiplies, so
+    rounds that build on each other need this.
+    """
+    path = work_path(df.sparkSession, "rounds", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold_ascii(text: Column) -> Column:
     """A-Z in lower case and every other character as it is."""
     only_ascii = F.octet_length(text) == F.char_length(text)

@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Between a word and a space before another word: a match ends here and the next begins.
 SAFE_CUT = re.compile(r"(?<=\w)(?= \w)")
 PIECE_CHARS = 1 << 16
+#: A run of what the split pattern takes for blanks that is too long for its look-ahead.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{%d,}" % PIECE_CHARS)
 
 
 def rank_encoding(path: str) -> tiktoken.Encoding:
@@ -61,8 +63,15 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    parts = [np.array(encoding.encode_ordinary(piece), np.int32) for piece in safe_pieces(text)]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    """The ids of a whole text. The pattern takes a run of blanks but for its last, if text follows, as one match."""
+    parts, start = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) > PIECE_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        parts += map(encoding.encode_ordinary, safe_pieces(text[start:run.start()]))
+        parts.append(encoding._encode_single_piece(text[run.start():end]))
+        start = end
+    parts += map(encoding.encode_ordinary, safe_pieces(text[start:]))
+    return np.concatenate([np.array(part, np.int32) for part in parts])
 
 
 def encode_batch(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
