@@ -7,7 +7,6 @@ loss of its classifier's margin, is the answer. Close calls are marked as ambigu
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.common import documents, labelled_sample
 
-LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 2048
 UNKNOWN = "und"
 
@@ -67,7 +65,7 @@ class LanguageModel:
 
     def predict(self, text: str, close: float = 0.6) -> tuple[str, float, bool]:
         """The language, its probability, and whether that is below `close`."""
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         margins = ngram_features(text) @ self.weights[:-1] + self.weights[-1]
         losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Small transducers read the words of a clause side by side: one looks for insults, one
-for threats (an intent, then harm, then whom it is meant for), and others for a target,
-a negation before the insult or threat, and reported speech. Together their outputs name
+for threats (an intent to harm somebody, or that somebody should be harmed), and others
+for a target, a negation before the insult or threat, and reported speech. Together their outputs name
 the path that a clause takes, and the document's path is that of its surest clause, with a
 mark if more words insult. Labelled documents teach which words do so and how often the
 documents on each path are toxic.
@@ -18,7 +18,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import documents, labelled_sample, saved
@@ -26,35 +26,44 @@ from leadflow.llm.common import documents, labelled_sample, saved
 WORD = re.compile(r"\w+")
 CLAUSE = re.compile(r"[.!?;:,\n]+")
 
-#: Words with a role in the grammar, in English, French, German and Spanish.
+#: Words with a role in the grammar, in English, French, German and Spanish. An object stands before its verb.
 ROLES = {
-    "target": "you your yours yourself he him she her they them vous tu toi ton il elle ils elles du dich dir ihr euch "
+    "target": "you your yours yourself he him she her they them everyone everybody vous tu toi ton il elle ils elles du dir ihr "
               "usted ustedes ti él ella ellos ellas",
+    "object": "te dich euch",
     "negation": "not no never isn aren wasn don doesn didn won ne pas jamais nicht kein keine nie nunca jamás",
     "speech": "said says say told called wrote claims quoted accused dit disent sagte sagt schrieb dijo dice escribió",
     "intent": "will ll shall gonna going want vais veux werde will voy quiero",
-    "harm": "kill hurt beat stab shoot burn destroy tuer frapper töten schlagen matar golpear",
+    "duty": "should must deserve deserves ought devrais mérites solltest sollte musst deberías mereces",
+    "passive": "be être werden ser",
+    "harm": "kill killed killing hurt hurting beat beaten beating stab stabbed shoot shot burn burned burnt destroy destroyed "
+            "murder murdered strangle strangled slaughter slaughtered hang hanged choke choked torture tortured hunt "
+            "tuer tué frapper frappé égorger égorgé töten getötet schlagen geschlagen umbringen umgebracht erschießen erschossen "
+            "matar matado golpear golpeado asesinar asesinado",
 }
-#: State and role of the next word give the next state; without an entry the state stays.
+#: State and role of the next word (other: none) give the next state; without an entry the state stays.
 TRANSDUCERS = {
     "insult": {("", "insult"): "insult"},
-    "threat": {("", "intent"): "intent", ("intent", "harm"): "harm", ("harm", "target"): "threat"},
-    "target": {("", "target"): "targeted"},
+    "threat": {("", "intent"): "intent", ("intent", "harm"): "harm", ("harm", "other"): "intent", ("harm", "target"): "threat",
+               ("", "object"): "object", ("object", "intent"): "aimed", ("intent", "object"): "aimed", ("aimed", "harm"): "threat",
+               ("", "target"): "who", ("who", "intent"): "intent", ("who", "duty"): "due", ("due", "passive"): "done",
+               ("done", "harm"): "threat"},
+    "target": {("", "target"): "targeted", ("", "object"): "targeted"},
     "negation": {("", "negation"): "before", ("before", "insult"): "negated", ("before", "harm"): "negated"},
     "speech": {("", "speech"): "reported"},
 }
 #: How likely a clause on each path makes a document toxic, before labels are seen.
 PRIOR = {"insult": 0.7, "threat": 0.8}
-SOFTER = {"negated": 0.4, "reported": 0.6}
+SOFTER = {"negated": 0.3, "reported": 0.6}
 PRIOR_DOCS = 4
 
 
 def path_prior(path: str) -> float:
     outputs = path.split("+")
-    weight = max(PRIOR.get(output, 0) for output in outputs) * math.prod(SOFTER.get(output, 1) for output in outputs)
+    weight = max(PRIOR.get(output, 0) for output in outputs)
     for stronger in ("targeted", "repeated"):
         weight += 0.3 * (1 - weight) * (stronger in outputs)
-    return weight
+    return weight * math.prod(SOFTER.get(output, 1) for output in outputs)
 
 
 @dataclass(frozen=True)
@@ -76,11 +85,14 @@ class Grammar:
         if self.starts.isdisjoint(WORD.findall(text)):
             return
         for clause in CLAUSE.split(text):
-            words = [word for word in WORD.findall(clause) if word in self.roles]
+            words = WORD.findall(clause)
+            if self.starts.isdisjoint(words):
+                continue
             states = dict.fromkeys(TRANSDUCERS, "")
             for word in words:
+                role = self.roles.get(word, "other")
                 for name, steps in TRANSDUCERS.items():
-                    states[name] = steps.get((states[name], self.roles[word]), states[name])
+                    states[name] = steps.get((states[name], role), states[name])
             if states["insult"] or states["threat"] == "threat":
                 outputs = {"insult", "threat", "targeted", "negated", "reported"}.intersection(states.values())
                 sure = {word: self.insults[word] for word in words if word in self.insults}
@@ -118,20 +130,20 @@ def _counts(docs: DataFrame, keys_of) -> DataFrame:
             .groupBy("key").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
 
 
-def _evidence(docs: int, toxic: int, rate: float) -> float:
-    """The log-likelihood that a word's share of toxic documents is its own and not the common one."""
-    own = (toxic + rate) / (docs + 1)
-    return toxic * math.log(own / rate) + (docs - toxic) * math.log((1 - own) / (1 - rate))
+def _evidence(rate: float) -> Column:
+    """The log-likelihood that a word's share of toxic documents is its own and not the common `rate`."""
+    own = (F.col("toxic") + rate) / (F.col("docs") + 1)
+    return F.col("toxic") * F.log(own / rate) + (F.col("docs") - F.col("toxic")) * F.log((1 - own) / (1 - rate))
 
 
-def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_words: int = 5_000,
-                  least_docs: int = 3) -> Grammar:
+def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_docs: int = 3,
+                  least_evidence: float = 3) -> Grammar:
     """A grammar for documents like `docs` (`doc_id`, `text`) from `labels` (`doc_id`, `toxic`).
 
-    Learns from at most `sample_rows` labels and from at most `most_words` words with the
-    most evidence. A word is an insult if in `least_docs` toxic documents no other word
-    has more than twice its evidence, so words that merely stand beside insults don't
-    count. Without labels of both kinds only threats are known.
+    Learns from at most `sample_rows` labels and all words whose evidence, a log-likelihood,
+    is at least `least_evidence`. A word is an insult if in `least_docs` toxic documents no
+    other word has more than twice its evidence, so words that merely stand beside insults
+    don't count. Without labels of both kinds only threats are known.
     """
     labels = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
     sample = saved(labelled_sample(documents(docs, "doc_id", "text"), labels, sample_rows))
@@ -143,14 +155,12 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     more = F.col("toxic") / F.col("docs") > rate
     other_roles = " ".join(ROLES.values()).split()
     known = {row.key: row for row in words.where(more & (F.col("toxic") >= least_docs) & ~F.col("key").isin(other_roles))
-             .orderBy(F.desc(F.col("toxic") * F.log(F.col("toxic") / F.col("docs") / rate)), "key").limit(most_words)
-             .collect()}
-    evidence = {word: _evidence(row.docs, row.toxic, rate) for word, row in known.items()}
+             .withColumn("evidence", _evidence(rate)).where(F.col("evidence") >= least_evidence).collect()}
 
     def strongest(text: str) -> list[str]:
-        found = evidence.keys() & set(WORD.findall(text.lower()))
-        most = max((evidence[word] for word in found), default=0)
-        return [word for word in found if evidence[word] >= max(most / 2, 3)]
+        found = known.keys() & set(WORD.findall(text.lower()))
+        most = max((known[word].evidence for word in found), default=0)
+        return [word for word in found if known[word].evidence >= most / 2]
 
     insults = {row.key: (known[row.key].toxic + rate) / (known[row.key].docs + 1)
                for row in _counts(sample.where("toxic = 1"), strongest).where(F.col("toxic") >= least_docs).collect()}

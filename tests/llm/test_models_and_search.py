@@ -3,15 +3,18 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from leadflow.llm import vector_search
+from leadflow.llm import jobs, vector_search
 from leadflow.llm.language_id import codewords, identify_languages, learn_languages
-from leadflow.llm.toxicity import learn_grammar, score_toxicity
+from leadflow.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from leadflow.llm.vector_search import nearest_vectors
 
 # Made up for these tests.
 INSULTS = ["blorf", "snarg", "wuzzle"]
+#: Some given labels call documents toxic that hold nothing of the kind.
+MOST_FOUND = {"odd": 0.6, "sf0.1": 0.85}
 
 
 def _toxic_corpus(n):
@@ -41,10 +44,38 @@ def test_toxicity_without_labels_knows_threats(spark):
     assert grammar.score("he said: fine. They said I will not hurt you") < grammar.score("I will hurt you")
 
 
+def test_threats_in_all_forms():
+    grammar = Grammar()
+    threats = ["I will murder you", "you should be killed", "They are going to hurt her!", "je vais te tuer", "ich werde dich töten", "te voy a matar"]
+    harmless = ["I will beat the eggs for you", "they will not kill you", "you should kill the process", "you will be shot of it soon", "",
+                "beat it", "you should be on time"]
+    assert all(grammar.score(text) >= 0.5 for text in threats) and all(grammar.score(text) < 0.3 for text in harmless)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_toxicity_of_given_documents(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    toxic = {row.doc_id: row.toxic for row in spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").collect()}
+    held_out = [row for row in jobs.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in toxic]
+    alarms = [toxic[row.doc_id] for row in held_out if row.predicted]
+    assert sum(alarms) >= MOST_FOUND[scale] * sum(toxic[row.doc_id] for row in held_out)
+    assert len(alarms) - sum(alarms) <= 0.01 * len(held_out)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_languages_of_given_documents(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    docs = {row.doc_id: row for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    held_out = [(docs[row.doc_id], row) for row in jobs.predicted_languages(spark, folder).collect() if row.held_out]
+    assert all((row.lang_pred == "und") == (not any(map(str.isalpha, doc.text or ""))) for doc, row in held_out)
+    known = [doc.lang == row.lang_pred for doc, row in held_out if doc.lang and row.lang_pred != "und"]
+    assert sum(known) >= 0.95 * len(known)
+
+
 def test_languages_of_held_out_documents(spark):
     draw, alphabets = random.Random(5), {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
     rows = [(i, " ".join("".join(draw.choices(alphabets[lang], k=5)) for _ in range(12)), lang)
-            for i in range(300) for lang in [draw.choice([*alphabets])]] + [(900, None, "aa"), (901, "12 !", None)]
+            for i in range(300) for lang in [draw.choice([*alphabets])]] + [(900, None, "aa"), (901, "12 ½² _!", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {row.doc_id: row.language for row in identify_languages(docs, learn_languages(docs.where("doc_id < 150"))).collect()}
     assert all(found[i].name == lang for i, _, lang in rows[150:300])
