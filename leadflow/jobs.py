@@ -2,7 +2,8 @@
 result of one report or analysis as a DataFrame.
 
 Every job takes `(spark, source_dir)`, plus an optional `CampaignConfig`; the
-default configuration is the July 2026 home cross-sell month. Jobs that write
+default configuration is the July 2026 home cross-sell month. In place of the folder,
+reports and analyses also take the `Sources` that `load_sources` reads from a database. Jobs that write
 (exports, refreshes, streams) keep their files below the cluster's shared
 checkpoint folder and return what they stored, read back.
 """
@@ -28,19 +29,21 @@ from leadflow.operators.metrics import funnel_counts as _funnel, reason_counts a
 from leadflow.operators.metrics import sales_by_plan_group as _plan_groups
 from leadflow.operators.taxonomy import collapse_taxonomy as _collapse, tag_reasons as _tag
 from leadflow.plans import analysis as an
+from leadflow.plans import floor as fl
 from leadflow.plans import followup as fu
 from leadflow.plans import refresh as rf
 from leadflow.plans import reports as rp
+from leadflow.plans.history import dashboard_by_day
 from leadflow.sources import sinks
 from leadflow.sources.storage import resumable_path, work_path
-from leadflow.sources.tables import SCHEMAS, load_sources, read_raw, read_source, table_path
+from leadflow.sources.tables import RAW_TABLES, SCHEMAS, Sources, load_sources, read_raw, read_source, table_path
 from leadflow.streaming import jobs as st
 
 C = DEFAULT_CONFIG
 
 
-def _src(spark: SparkSession, source_dir: str):
-    return load_sources(spark, source_dir)
+def _src(spark: SparkSession, source_dir: str | Sources) -> Sources:
+    return source_dir if isinstance(source_dir, Sources) else load_sources(spark, source_dir)
 
 
 # ------------------------------------------------------------ building blocks
@@ -325,7 +328,7 @@ def conform_sources(spark: SparkSession, source_dir: str, cfg: CampaignConfig =
     """
     out = out or work_path(spark, "conformed", fresh=True)
     parts = []
-    for name in SCHEMAS:
+    for name in RAW_TABLES:
         read_raw(spark, name, source_dir).write.parquet(table_path(out, name))
         stored = spark.read.parquet(table_path(out, name))
         filled = stored.agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"`{c}`").alias(f"n{i}") for i, c in enumerate(stored.columns)])
@@ -370,6 +373,40 @@ def campaign_portfolio_dashboard(spark: SparkSession, source_dir: str, cfg: Camp
     return fu.campaign_portfolio_dashboard(_src(spark, source_dir), portfolio, cfg)
 
 
+# ------------------------------------------------------------ calling floor
+
+
+def match_bookings_to_calls(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Every call that an agent booked by hand with its call in the dialer log, and those without."""
+    return fl.match_bookings(read_source(spark, "agent_bookings", source_dir), read_source(spark, "dialer_log", source_dir))
+
+
+def credit_shop_orders(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Orders taken in shops with the lead they belong to, typing errors in documents allowed for."""
+    return fl.credit_shop_orders(read_source(spark, "shop_orders", source_dir),
+                                 read_source(spark, "lead_assignments", source_dir), cfg.phone_length)
+
+
+def agents_on_call(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """How many agents were on a call at the same time, hour by hour."""
+    return fl.agents_on_call(read_source(spark, "dialer_log", source_dir))
+
+
+def first_contact_curve(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """The chance to reach a customer by the first, second or any later attempt."""
+    return fl.first_contact_curve(read_source(spark, "dial_attempts", source_dir))
+
+
+def abnormal_call_days(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Days on which a campaign's attempts or contacts were far from usual."""
+    return fl.abnormal_call_days(read_source(spark, "dial_attempts", source_dir))
+
+
+def dashboard_history(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """The month's dashboard as it stood at the end of each day."""
+    return dashboard_by_day(_src(spark, source_dir), cfg)
+
+
 # ------------------------------------------------------------ jobs that write
 
 

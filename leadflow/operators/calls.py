@@ -23,9 +23,8 @@ def filter_calls(attempts: DataFrame, period: str, campaign: str) -> DataFrame:
 def calls_for_leads(calls: DataFrame, leads: DataFrame, on: str = "phone") -> DataFrame:
     """Attempts whose phone is a lead phone, as a semi-join (no lead column kept).
 
-    The reports rank attempts first and join afterwards, because the partial
-    top-1 limit makes the ranking cheaper than shuffling every attempt for a
-    semi-join; this is for callers who want the attempts themselves.
+    Worth it where much is done with each attempt; the monthly reports rank attempts first
+    and join afterwards, which shuffles fewer rows.
     """
     return calls.join(leads.select(F.col(on).alias("phone")).distinct(), "phone", "left_semi")
 
@@ -73,7 +72,8 @@ BEST_CALL_KEYS = (("priority", False, True), ("call_ts", True, False), ("status"
 LATEST_CALL_KEYS = (("call_ts", True, False), ("status", False, True), ("duration_s", False, True))
 
 
-def _order_struct(df: DataFrame, keys, payload: list[str]) -> F.Column:
+def order_struct(df: DataFrame, keys, payload: list[str]) -> F.Column:
+    """A struct that sorts rows by `keys`, then holds the `payload` as fields named `p_<column>`."""
     fields = []
     for i, (name, descending, nulls_first) in enumerate(keys):
         col = F.col(name)
@@ -97,7 +97,7 @@ def first_per_key(df: DataFrame, keys: list[str], order, payload: list[str],
     (a heavily dialled number) reaches the reducer as one row per map task, and
     `count_as` adds the key's row count in the same pass.
     """
-    aggs = [F.min(_order_struct(df, order, payload)).alias("__first")]
+    aggs = [F.min(order_struct(df, order, payload)).alias("__first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
@@ -112,6 +112,26 @@ def best_call(calls: DataFrame, keys: tuple[str, ...] = ("phone",), count_as: st
     return first_per_key(calls, list(keys), BEST_CALL_KEYS, payload, count_as)
 
 
+def first_contacts(calls: DataFrame, keys: list[str]) -> DataFrame:
+    """For each series of attempts with equal `keys`: attempts, attempts before the first contact, and its time.
+
+    Attempts are ordered and counted per series and hour first, and only these hourly rows
+    meet per series, so a number dialled millions of times is spread over many tasks.
+    """
+    calls = calls.withColumn("chunk", F.date_trunc("hour", "call_ts"))
+    inside = Window.partitionBy(*keys, "chunk").orderBy("call_ts", "call_id")
+    contact = F.when(F.col("contacted") == 1, F.struct(F.col("place"), F.col("call_ts")))
+    hourly = (calls.withColumn("place", F.row_number().over(inside) - 1).groupBy(*keys, "chunk")
+              .agg(F.count(F.lit(1)).alias("attempts"), F.min(contact).alias("contact")))
+    earlier = F.sum("attempts").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("attempts")
+    first = F.when(F.col("contact").isNotNull(), F.struct(
+        F.col("chunk"), (F.col("earlier") + F.col("contact.place")).alias("before"), F.col("contact.call_ts").alias("ts")))
+    return (hourly.withColumn("earlier", earlier).groupBy(*keys)
+            .agg(F.sum("attempts").alias("total_attempts"), F.min(first).alias("first"))
+            .select(*keys, "total_attempts", F.coalesce("first.before", "total_attempts").alias("attempts_before"),
+                    F.col("first.ts").alias("first_contact_ts")))
+
+
 def contact_stage(has_call: str = "has_call") -> F.Column:
     """Funnel stage reached by a best call; 'not_called' when there is none.
 
@@ -122,11 +142,3 @@ def contact_stage(has_call: str = "has_call") -> F.Column:
              .when(flag("contacted") == 1, F.lit("contacted_not_effective"))
              .when(flag("managed") == 1, F.lit("managed_not_contacted"))
              .otherwise(F.lit("not_managed")))
-
-
-def with_contact_stages(df: DataFrame) -> DataFrame:
-    """Add the derived funnel flags: contacted but not effective, worked but not contacted."""
-    return df.withColumns({
-        "contacted_not_effective": ((flag("contacted") == 1) & (flag("effective") == 0)).cast("int"),
-        "managed_not_contacted": ((flag("managed") == 1) & (flag("contacted") == 0)).cast("int"),
-    })

@@ -62,9 +62,3 @@ def flag_membership(df: DataFrame, keys: DataFrame, left_on: str, key_col: str,
     return (df.join(marked, F.col(left_on) == F.col("__key"), "left")
               .withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False)))
               .drop("__key", "__hit"))
-
-
-def leads_with_attribute(lead_rows: DataFrame, attr: str, leads: DataFrame) -> DataFrame:
-    """Greatest non-NULL value of a lead column per de-duplicated lead phone."""
-    per_phone = lead_rows.groupBy("phone").agg(F.max(attr).alias(attr))
-    return leads.join(per_phone, "phone", "left")

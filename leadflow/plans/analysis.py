@@ -16,7 +16,7 @@ from leadflow.config import CampaignConfig, DEFAULT_CONFIG, REASON_RULES
 from leadflow.functions.expressions import flag, period_of, plan_group, safe_ratio, service_count, valid_phone
 from leadflow.operators.attribution import (attribute_sales, match_by_document, match_by_phone, month_sales,
                                             unmatched_sales)
-from leadflow.operators.calls import CALL_COLUMNS, best_call, count_attempts, dedupe_attempts
+from leadflow.operators.calls import CALL_COLUMNS, best_call, count_attempts, dedupe_attempts, first_contacts
 from leadflow.operators.dialer import filter_dialer_log, is_long_effective, latest_call
 from leadflow.operators.leads import campaign_lead_rows, campaign_leads, distinct_keys, filter_leads
 from leadflow.operators.taxonomy import collapse_taxonomy, lookup_disposition
@@ -223,24 +223,8 @@ def bucket_plans(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFram
 
 
 def attempts_to_first_contact(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per dialled phone: attempts, attempts before the first contact, and its time.
-
-    Attempts are ordered and counted per phone and hour first, and only these hourly rows
-    meet per phone, so a number dialled millions of times is spread over many tasks.
-    """
-    calls = dedupe_attempts(month_calls(src, cfg), "phone", "contacted", "call_ts").withColumn(
-        "chunk", F.date_trunc("hour", "call_ts"))
-    inside = Window.partitionBy("phone", "chunk").orderBy("call_ts", "call_id")
-    contact = F.when(F.col("contacted") == 1, F.struct(F.col("place"), F.col("call_ts")))
-    hourly = (calls.withColumn("place", F.row_number().over(inside) - 1).groupBy("phone", "chunk")
-              .agg(F.count(F.lit(1)).alias("attempts"), F.min(contact).alias("contact")))
-    earlier = F.sum("attempts").over(Window.partitionBy("phone").orderBy("chunk")) - F.col("attempts")
-    first = F.when(F.col("contact").isNotNull(), F.struct(
-        F.col("chunk"), (F.col("earlier") + F.col("contact.place")).alias("before"), F.col("contact.call_ts").alias("ts")))
-    return (hourly.withColumn("earlier", earlier).groupBy("phone")
-            .agg(F.sum("attempts").alias("total_attempts"), F.min(first).alias("first"))
-            .select("phone", "total_attempts", F.coalesce("first.before", "total_attempts").alias("attempts_before"),
-                    F.col("first.ts").alias("first_contact_ts")))
+    """Per dialled phone: attempts, attempts before the first contact, and its time."""
+    return first_contacts(dedupe_attempts(month_calls(src, cfg), "phone", "contacted", "call_ts"), ["phone"])
 
 
 def lead_call_history(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:

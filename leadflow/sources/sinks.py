@@ -57,11 +57,6 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def payload_json(df: DataFrame) -> DataFrame:
-    """One JSON text per row, NULL fields kept."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
-
-
 def write_totals(spark: SparkSession, totals: dict[str, int], path: str) -> None:
     """Store control totals next to an export as a one-line JSON file."""
     spark.createDataFrame([(json.dumps(totals),)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +30,17 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written to a new folder of the shared one and read back, which cuts its lineage.
+
+    Unlike a checkpoint, whose size estimate is that of the plan behind it and multiplies
+    with every join, the table has the size of its files; steps that repeat need that.
+    """
+    path = work_path(df.sparkSession, "steps", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def resumable_path(spark: SparkSession, name: str, *inputs: object) -> str:
     """The same folder in every run of job `name` with equal `inputs`, so that a stopped run can go on.
 

@@ -40,10 +40,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sale_phone", S), ("doc_id", S), ("sale_ts", TS), ("sale_ts_alt", TS), ("plan", S),
         ("internet", I), ("voice", I), ("tv", I),
     ),
+    "agent_bookings": _schema(("booking_id", L), ("phone", S), ("agent_user", S), ("status", S), ("booked_ts", TS)),
+    "shop_orders": _schema(("order_id", L), ("phone", S), ("doc_id", S), ("ordered_ts", TS), ("plan", S)),
 }
 
-SOURCE_NAMES = tuple(SCHEMAS)
-
 # The source system's own table for each source, and its column names where they differ.
 RAW_TABLES: dict[str, tuple[str, dict[str, str]]] = {
     "lead_assignments": ("raw_leads", {
@@ -62,6 +62,10 @@ RAW_TABLES: dict[str, tuple[str, dict[str, str]]] = {
 }
 
 
+#: The sources that every campaign has; the other tables are kept by hand beside them.
+SOURCE_NAMES = tuple(RAW_TABLES)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five conformed source tables of a campaign."""
@@ -78,12 +82,29 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+_complete: set[tuple[str, str]] = set()
+
+
+def _require_columns(spark: SparkSession, name: str, path: str) -> None:
+    """Raise an error if the files at `path` lack a declared column, which Spark would read as NULLs.
+
+    Each path is looked at once in a session, since it takes a file's footer.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _complete:
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+        missing = [column for column in SCHEMAS[name].names if column not in present]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        _complete.add(key)
+
+
 def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                 options: Mapping[str, str] | None = None, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Read one raw source with its declared schema.
+    """Read one raw source with its declared schema. A declared column that it lacks is an error.
 
     `mapping` goes from raw to working column names, for databases and formats other than
-    Parquet. A declared column that they lack is an error.
+    Parquet.
 
     `location` is a folder of extracts for file formats, or a JDBC URL with
     `fmt="jdbc"`; for JDBC the caller passes `dbtable`, credentials and, for a
@@ -95,6 +116,7 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
         return conform(df, mapping or {}, SCHEMAS[name], required=True)
     reader = spark.read.options(**(options or {}))
     if fmt == "parquet":
+        _require_columns(spark, name, table_path(location, name))
         return reader.schema(SCHEMAS[name]).parquet(table_path(location, name))
     df = reader.format(fmt).load(table_path(location, name))
     return conform(df, mapping or {}, SCHEMAS[name], required=True)
@@ -141,12 +163,16 @@ def _period_text(dtype: T.DataType, col: Column) -> Column:
     return col
 
 
-def load_sources(spark: SparkSession, location: str) -> Sources:
-    """Read the five raw sources below `location` once, with declared schemas."""
-    return Sources(
-        leads=read_source(spark, "lead_assignments", location),
-        attempts=read_source(spark, "dial_attempts", location),
-        dialer=read_source(spark, "dialer_log", location),
-        dispositions=read_source(spark, "dispositions", location),
-        sales=read_source(spark, "home_sales", location),
-    )
+def load_sources(spark: SparkSession, location: str, fmt: str = "parquet",
+                 options: Mapping[str, Mapping[str, str]] | None = None,
+                 mappings: Mapping[str, Mapping[str, str]] | None = None) -> Sources:
+    """Read the five raw sources at `location` once, with declared schemas.
+
+    `fmt` is that of `read_source`, and `options` and `mappings` hold its arguments for each
+    source by name; for a database these name the table and how to read it in parallel.
+    """
+    def read(name: str) -> DataFrame:
+        return read_source(spark, name, location, fmt, (options or {}).get(name), (mappings or {}).get(name))
+
+    return Sources(leads=read("lead_assignments"), attempts=read("dial_attempts"), dialer=read("dialer_log"),
+                   dispositions=read("dispositions"), sales=read("home_sales"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("lead_assignments", "dial_attempts", "dialer_log", "dispositions", "home_sales")
+TABLES = ("lead_assignments", "dial_attempts", "dialer_log", "dispositions", "home_sales", "agent_bookings", "shop_orders")
 
 
 def data_dir(scale: str) -> str:

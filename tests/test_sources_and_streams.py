@@ -15,7 +15,7 @@ from leadflow.config import DEFAULT_CONFIG, METRIC_NAMES
 from leadflow.operators.metrics import pivot_metrics
 from leadflow.plans.reference_sql import reference_sql
 from leadflow.plans.refresh import dashboard_by_period
-from leadflow.sources.tables import SCHEMAS, conform, load_sources, read_source
+from leadflow.sources.tables import SCHEMAS, SOURCE_NAMES, conform, load_sources, read_source
 from leadflow.streaming import jobs as st
 
 
@@ -133,3 +133,21 @@ def test_backfill_reads_only_its_months_and_skips_finished_ones(spark, data_root
     out = fresh(spark, "backfill")
     first = jobs.backfill_periods(spark, folder, out=out).inputFiles()
     assert sorted(first) == sorted(jobs.backfill_periods(spark, folder, out=out).inputFiles())
+
+
+def test_parquet_without_a_declared_column_is_an_error(spark, data_root, tmp_path):
+    sales = spark.read.parquet(os.path.join(data_root, "sf0.001", "home_sales.parquet"))
+    sales.drop("plan").write.parquet(f"{tmp_path}/home_sales.parquet")
+    with pytest.raises(ValueError, match="plan"):
+        read_source(spark, "home_sales", str(tmp_path))
+
+
+def test_reports_from_sources_in_another_format_and_with_raw_names(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in SOURCE_NAMES:
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.withColumnsRenamed({"phone": "telenum"}).write.orc(f"{tmp_path}/{name}.parquet")
+    sources = load_sources(spark, str(tmp_path), "orc", options={"dial_attempts": {"mergeSchema": "false"}},
+                           mappings={name: {"telenum": "phone"} for name in SOURCE_NAMES})
+    for job in (jobs.campaign_dashboard, jobs.disposition_report, jobs.agent_performance):
+        assert sorted(job(spark, sources).collect(), key=str) == sorted(job(spark, folder).collect(), key=str)
