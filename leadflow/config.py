@@ -48,6 +48,9 @@ class CampaignConfig:
 
 DEFAULT_CONFIG = CampaignConfig()
 
+#: Identity documents typed in where the real one is unknown.
+PLACEHOLDER_DOCS = ("0", "1", "9999999999")
+
 # Plan codes that make up each reported plan group; any other plan (NULL,
 # empty text, ' 5116', ...) belongs to the group "other".
 PLAN_GROUPS: dict[str, tuple[str, ...]] = {

@@ -22,13 +22,14 @@ from leadflow.functions.expressions import valid_phone
 from leadflow.operators import attribution as att
 from leadflow.operators import calls as cl
 from leadflow.operators import dialer as dl
-from leadflow.operators import identity, propensity, sketches
+from leadflow.operators import propensity, sketches
 from leadflow.operators.forecast import weekday_forecast
 from leadflow.operators.leads import campaign_leads, filter_leads
 from leadflow.operators.metrics import funnel_counts as _funnel, reason_counts as _reasons
 from leadflow.operators.metrics import sales_by_plan_group as _plan_groups
 from leadflow.operators.taxonomy import collapse_taxonomy as _collapse, tag_reasons as _tag
 from leadflow.plans import analysis as an
+from leadflow.plans import customers as cu
 from leadflow.plans import floor as fl
 from leadflow.plans import followup as fu
 from leadflow.plans import refresh as rf
@@ -276,41 +277,10 @@ def daily_contacts_forecast(spark: SparkSession, source_dir: str, cfg: CampaignC
     return weekday_forecast(_src(spark, source_dir).attempts)
 
 
-PLACEHOLDER_DOCS = ("0", "1", "9999999999")
-MAX_PHONES_PER_DOC = 50
-
-
 def lead_identity_clusters(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
-    """Phones and documents linked by leads and sales, grouped into clusters.
-
-    Phone nodes sort before document nodes, so a component's least node is its
-    least phone. Placeholder documents, and documents on more than 50 phones,
-    link nothing.
-    """
-    src = _src(spark, source_dir)
-    n = cfg.phone_length
-    ph = lambda c: F.concat(F.lit("0"), F.col(c))
-    doc = lambda c: F.concat(F.lit("1"), F.col(c))
-    lead_doc = src.leads.where(valid_phone("phone", n) & F.col("doc_id").isNotNull()).select(
-        F.col("phone").alias("p"), F.col("doc_id").alias("d"))
-    sale_doc = src.sales.where(valid_phone("sale_phone", n) & F.col("doc_id").isNotNull()).select(
-        F.col("sale_phone").alias("p"), F.col("doc_id").alias("d"))
-    doc_edges = lead_doc.unionByName(sale_doc).distinct()
-    busy = (doc_edges.groupBy("d").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > MAX_PHONES_PER_DOC).select("d"))
-    doc_edges = (doc_edges.where(~F.col("d").isin(*PLACEHOLDER_DOCS)).join(busy, "d", "left_anti")
-                 .select(ph("p").alias("u"), doc("d").alias("v")))
-    mobile_edges = src.leads.where(valid_phone("phone", n) & valid_phone("mobile", n)).select(
-        ph("phone").alias("u"), ph("mobile").alias("v"))
-    phones = (src.leads.where(valid_phone("phone", n)).select(F.col("phone").alias("x"))
-              .unionByName(src.leads.where(valid_phone("mobile", n)).select(F.col("mobile").alias("x")))
-              .unionByName(src.sales.where(valid_phone("sale_phone", n)).select(F.col("sale_phone").alias("x")))
-              .distinct().select(ph("x").alias("u"), ph("x").alias("v")))
-    comps = identity.connected_components(doc_edges.unionByName(mobile_edges).unionByName(phones))
-    phone_nodes = comps.where(F.col("node").startswith("0"))
-    sizes = phone_nodes.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    return phone_nodes.join(sizes, "root").select(
-        F.expr("substring(node, 2)").alias("phone"), F.expr("substring(root, 2)").alias("cluster"), "size")
+    """Phones grouped into customers by the documents and mobiles of leads and sales."""
+    phones = cu.identity_nodes(_src(spark, source_dir), cfg).where("kind = 'phone'").select(F.col("value").alias("phone"), "cluster")
+    return phones.join(phones.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")), "cluster").select("phone", "cluster", "size")
 
 
 def sale_propensity_scores(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
@@ -407,9 +377,32 @@ def dashboard_history(spark: SparkSession, source_dir: str, cfg: CampaignConfig
     return dashboard_by_day(_src(spark, source_dir), cfg)
 
 
+def agent_skill(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Agents' rates of effective contacts, allowing for how hard their customers are to win over."""
+    return fl.agent_skill(read_source(spark, "dialer_log", source_dir), read_source(spark, "dispositions", source_dir), cfg.effective_type)
+
+
+def next_month_leads(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """One number for each customer of all months who neither bought nor asked not to be called."""
+    return cu.next_month_leads(_src(spark, source_dir), cfg)
+
+
 # ------------------------------------------------------------ jobs that write
 
 
+#: The quarter's months and the quarter.
+OVERLAP_RANGES = [(dt.date(2026, 5, 1), dt.date(2026, 5, 31)), (dt.date(2026, 6, 1), dt.date(2026, 6, 30)),
+                  (dt.date(2026, 7, 1), dt.date(2026, 7, 31)), (dt.date(2026, 5, 1), dt.date(2026, 7, 31))]
+
+
+def campaign_overlap(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C, out: str | None = None,
+                     ranges: list[tuple[dt.date, dt.date]] = OVERLAP_RANGES) -> DataFrame:
+    """How many customers two call campaigns both dialled in ranges of days, from daily summaries stored in `out`."""
+    out = out or work_path(spark, "daily_phones", fresh=True)
+    cu.store_daily_phones(read_source(spark, "dial_attempts", source_dir), out)
+    return cu.campaign_overlap(spark, out, ranges)
+
+
 EXPORT_TEXT_COLUMNS = ["period", "campaign", "phone", "mobile", "doc_id", "label", "status",
                        "call_ts", "attempts", "sold"]
 

@@ -2,7 +2,7 @@
 were, how many attempts pay off, unusual days, and orders taken elsewhere.
 
 Each takes DataFrames with the declared schemas and returns a lazy DataFrame; matching
-bookings runs its rounds at once.
+bookings and comparing agents run their rounds at once.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.config import PLACEHOLDER_DOCS
 from leadflow.functions.expressions import flag, valid_phone
 from leadflow.operators.calls import dedupe_attempts, first_contacts, ntz_micros
+from leadflow.operators.effects import two_way_effects
 from leadflow.operators.matching import HOUR_US, closest_pairs, one_error_apart
-
-#: Documents typed in where the real one is unknown.
-PLACEHOLDER_DOCS = ("0", "1", "9999999999")
+from leadflow.operators.taxonomy import collapse_taxonomy
 
 
 def match_bookings(bookings: DataFrame, dialer: DataFrame, within_s: int = 60) -> DataFrame:
@@ -143,3 +143,15 @@ def abnormal_call_days(attempts: DataFrame, days_around: int = 7, limit: float =
              .withColumn("spread", F.median(F.abs(value - expected)).over(Window.partitionBy(*series)))
              .withColumn("score", (value - expected) / F.nullif(1.4826 * F.col("spread"), F.lit(0.0))))
     return usual.select(*series, "day", "value", "expected", "score", F.coalesce(F.abs("score") > limit, F.lit(False)).alias("abnormal"))
+
+
+def agent_skill(dialer: DataFrame, dispositions: DataFrame, effective_type: str, ridge: float = 5.0) -> DataFrame:
+    """Each agent's rate of effective contacts, as it is and allowing for how hard their customers are to win over."""
+    effective = collapse_taxonomy(dispositions).select("status", (F.col("contact_type") == effective_type).alias("effective"))
+    calls = (dialer.where(F.col("agent_user").isNotNull() & F.col("phone").isNotNull())
+             .select("log_id", "agent_user", "phone", "status").distinct().join(effective, "status", "left")
+             .select("agent_user", "phone", F.coalesce(F.col("effective").cast("int"), F.lit(0)).alias("effective")))
+    mean = calls.agg(F.avg("effective")).first()[0] or 0.0
+    effects = two_way_effects(calls.withColumn("above", F.col("effective") - F.lit(mean)), "agent_user", "phone", "above", ridge)
+    rates = calls.groupBy("agent_user").agg(F.count(F.lit(1)).alias("calls"), F.avg("effective").alias("raw_rate"))
+    return rates.join(effects, "agent_user").select("agent_user", "calls", "raw_rate", (F.lit(mean) + F.col("effect")).alias("adjusted_rate"))
