@@ -437,13 +437,10 @@ def refresh_period(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C
 
 
 def backfill_periods(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,
-                     out: str | None = None, recompute: bool = False) -> DataFrame:
-    """Store the dashboard of every assignment period, one partition per period.
-
-    Another run over the same folder skips the periods it finds stored, unless `recompute`.
-    """
+                     out: str | None = None) -> DataFrame:
+    """Store the dashboard of every assignment period, one partition per period; a stopped run goes on where it was."""
     out = out or resumable_path(spark, "backfill", source_dir, cfg)
-    return rf.backfill_periods(spark, _src(spark, source_dir), out, cfg, recompute=recompute)
+    return rf.backfill_periods(spark, _src(spark, source_dir), out, cfg)
 
 
 def quarantine_invalid_leads(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C,

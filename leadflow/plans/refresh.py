@@ -25,7 +25,8 @@ from leadflow.sources.storage import path_exists
 from leadflow.sources.tables import Sources
 
 REFRESH_SCHEMA = "report string, name string, value bigint, period string"
-BACKFILL_SCHEMA = "metric_id int, metric string, value bigint, period string"
+BACKFILL_SCHEMA = "metric_id int, metric string, value bigint, run int, period string"
+RUN_SCHEMA = "run int, finished boolean"
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -112,21 +113,33 @@ def dashboard_by_period(src: Sources, periods: list[str], cfg: CampaignConfig =
 
 
 def backfill_periods(spark: SparkSession, src: Sources, out: str, cfg: CampaignConfig = DEFAULT_CONFIG,
-                     batch_periods: int = 6, recompute: bool = False) -> DataFrame:
-    """Store the dashboard of every period of the lead table, one partition each.
+                     batch_periods: int = 6) -> DataFrame:
+    """Store the dashboard of every period of the lead table, one partition each, and return them.
 
-    Periods already stored are skipped unless `recompute`, so a stopped run
-    resumes where it stopped. Periods are processed `batch_periods` at a time,
-    each batch one job that commits its partitions. Returns the stored table.
+    Every run computes all periods again and replaces them, `batch_periods` at a time, each
+    batch one job that commits its partitions. If the run before stopped half-way, this one
+    goes on with the periods that it left. Runs are listed in `<out>_runs`, and every row
+    has the number of its run.
     """
+    def listed(run: int, finished: bool) -> None:
+        spark.createDataFrame([(run, finished)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}_runs")
+
+    runs = {}
+    if path_exists(spark, f"{out}_runs"):
+        runs = {row.run: row.finished for row in spark.read.schema(RUN_SCHEMA).parquet(f"{out}_runs").orderBy("finished").collect()}
     wanted = src.leads.select("period").where(F.col("period").isNotNull()).distinct()
-    if not recompute and path_exists(spark, out):
-        done = spark.read.schema(BACKFILL_SCHEMA).parquet(out).select("period").distinct()
+    run = max(runs, default=0)
+    if not runs or runs[run]:
+        run += 1
+        listed(run, False)
+    elif path_exists(spark, out):
+        done = spark.read.schema(BACKFILL_SCHEMA).parquet(out).where(F.col("run") == run).select("period").distinct()
         wanted = wanted.join(done, "period", "left_anti")
     # The list of months is small (one value per month), so it is safe to bring
     # to the driver and split into batches.
     todo = sorted(r["period"] for r in wanted.collect())
     for i in range(0, len(todo), batch_periods):
         _write_partitions(dashboard_by_period(src, todo[i:i + batch_periods], cfg).select(
-            "metric_id", "metric", "value", "period"), out)
-    return spark.read.schema(BACKFILL_SCHEMA).parquet(out).select("period", "metric_id", "metric", "value")
+            "metric_id", "metric", "value", F.lit(run).alias("run"), "period"), out)
+    listed(run, True)
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(out).where(F.col("run") == run).select("period", "metric_id", "metric", "value")

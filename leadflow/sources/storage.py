@@ -41,13 +41,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Raised whenever jobs store their results in another way, so that they start anew and don't misread old ones.
+LAYOUT = 2
+
+
 def resumable_path(spark: SparkSession, name: str, *inputs: object) -> str:
     """The same folder in every run of job `name` with equal `inputs`, so that a stopped run can go on.
 
     It lies in the configured folder itself, since Spark adds a new one below it for each session.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
-    key = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    key = hashlib.sha256(repr((LAYOUT, *inputs)).encode()).hexdigest()[:16]
     return f"{root.rstrip('/')}/leadflow/{name}/{key}"
 
 

@@ -2,8 +2,8 @@
 
 All of them read a source with the file stream source (up to `max_files` files in
 each micro-batch), keep their progress in a checkpoint folder and can be stopped and
-restarted; `trigger_once` drains what has arrived and stops. A batch writes its own
-reduced rows only; they are merged with those of other batches when the table is read.
+restarted; `trigger_once` drains what has arrived and stops. A batch is reduced first and
+then merged into the rows of the target that have the same keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from leadflow.operators.leads import campaign_leads
 from leadflow.operators.metrics import FUNNEL_COLUMNS, funnel_counts
 from leadflow.operators.taxonomy import collapse_taxonomy
 from leadflow.sources.tables import SCHEMAS, read_source
-from leadflow.streaming.tables import PartitionedTable, stream_source_path
+from leadflow.streaming.tables import MergedTable, PartitionedTable, stream_source_path
 
 BEST_CALL_SCHEMA = T.StructType([SCHEMAS["dial_attempts"][c] for c in CALL_COLUMNS])
 FUNNEL_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in FUNNEL_COLUMNS])
@@ -47,16 +47,16 @@ def _run(query_writer, checkpoint: str, trigger_once: bool):
 
 def best_call_upsert(spark: SparkSession, location: str, target: str, checkpoint: str,
                      cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
-                     trigger_once: bool = True, on_update=None) -> PartitionedTable:
+                     trigger_once: bool = True, on_update=None) -> MergedTable:
     """Keep the month's best call per phone in `target` as attempts arrive.
 
     The best of each batch's best calls is the best overall, whatever the batch
     split or arrival order.
     """
-    table = PartitionedTable(spark, target, BEST_CALL_SCHEMA, combine=best_call)
+    table = MergedTable(spark, target, BEST_CALL_SCHEMA, ("phone",), best_call)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace(best_call(filter_calls(batch, cfg.period, cfg.call_campaign)), batch_id)
+        table.merge(best_call(filter_calls(batch, cfg.period, cfg.call_campaign)), batch_id)
         if on_update is not None:
             on_update(table.current(), batch_id)
 
@@ -70,8 +70,8 @@ def funnel_counts_stream(spark: SparkSession, location: str, target: str, checkp
                          trigger_once: bool = True) -> PartitionedTable:
     """Keep the month's funnel counts current as attempts arrive.
 
-    Every batch stores its best calls and then one row of counts over the leads and
-    all best calls so far, so repeated or replayed attempts never double count. The
+    Every batch merges its best calls into the stored ones and then adds one row of counts
+    over the leads and their best calls so far, so repeated or replayed attempts never double count. The
     newest row is the current one.
     """
     leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg).persist()
@@ -121,7 +121,7 @@ def hourly_dialer_counts(spark: SparkSession, location: str, target: str, checkp
 
 def sale_attribution_stream(spark: SparkSession, location: str, target: str, checkpoint: str,
                             cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
-                            trigger_once: bool = True) -> PartitionedTable:
+                            trigger_once: bool = True) -> MergedTable:
     """Keep the credited-sale table current as sale rows arrive.
 
     Whether a sale is credited by phone or by document depends only on the
@@ -130,11 +130,11 @@ def sale_attribution_stream(spark: SparkSession, location: str, target: str, che
     """
     leads = campaign_leads(read_source(spark, "lead_assignments", location), cfg).persist()
     schema = attribute_sales(spark.createDataFrame([], SCHEMAS["home_sales"]), leads).schema
-    table = PartitionedTable(spark, target, schema, combine=lambda rows: rows.groupBy("phone").agg(
+    table = MergedTable(spark, target, schema, ("phone",), lambda rows: rows.groupBy("phone").agg(
         *[F.max(c).alias(c) for c in SALE_VALUES]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace(attribute_sales(month_sales(batch, cfg), leads), batch_id)
+        table.merge(attribute_sales(month_sales(batch, cfg), leads), batch_id)
 
     writer = _stream(spark, location, "home_sales", max_files).writeStream.foreachBatch(upsert)
     _run(writer, checkpoint, trigger_once)
@@ -159,12 +159,12 @@ def latest_leads(loads: DataFrame) -> DataFrame:
 
 
 def lead_snapshot_stream(spark: SparkSession, location: str, target: str, checkpoint: str,
-                         max_files: int = MAX_FILES, trigger_once: bool = True) -> PartitionedTable:
+                         max_files: int = MAX_FILES, trigger_once: bool = True) -> MergedTable:
     """Upsert arriving lead loads into the current lead table."""
-    table = PartitionedTable(spark, target, SCHEMAS["lead_assignments"], combine=latest_leads)
+    table = MergedTable(spark, target, SCHEMAS["lead_assignments"], ("period", "campaign", "phone"), latest_leads)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace(latest_leads(batch), batch_id)
+        table.merge(latest_leads(batch), batch_id)
 
     writer = _stream(spark, location, "lead_assignments", max_files).writeStream.foreachBatch(upsert)
     _run(writer, checkpoint, trigger_once)

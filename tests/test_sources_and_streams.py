@@ -5,18 +5,22 @@ import datetime as dt
 import os
 import shutil
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import diff, duckdb_rows
 from leadflow import jobs
 from leadflow.config import DEFAULT_CONFIG, METRIC_NAMES
 from leadflow.operators.metrics import pivot_metrics
 from leadflow.plans.reference_sql import reference_sql
+from leadflow.plans import refresh
 from leadflow.plans.refresh import dashboard_by_period
 from leadflow.sources.tables import SCHEMAS, SOURCE_NAMES, conform, load_sources, read_source
 from leadflow.streaming import jobs as st
+from leadflow.streaming.tables import MergedTable
 
 
 def fresh(spark, name):
@@ -113,26 +117,67 @@ def test_hourly_dialer_stream_keeps_dedupe_state_across_restarts(spark, data_roo
                 duckdb_rows(reference_sql("streaming_hourly_dialer_counts"), src)) == ""
 
 
-def test_a_batch_leaves_the_files_of_earlier_batches(spark, data_root):
+def test_every_batch_leaves_one_row_for_each_key(spark, data_root):
     src, work, files = _prepare(spark, data_root, "dial_attempts")
-    run = lambda: st.best_call_upsert(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", max_files=1)
-    _stage(files[:2], f"{work}/in/dial_attempts.parquet")
-    run()
-    before = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{work}/out/batch=0") for f in names}
-    _stage(files[2:], f"{work}/in/dial_attempts.parquet")
-    table = run()
-    after = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{work}/out/batch=0") for f in names}
-    assert before and before == after
+    _stage(files, f"{work}/in/dial_attempts.parquet")
+    sizes = []
+
+    def check(best, batch_id):
+        sizes.append(best.count())
+        assert best.select("phone").distinct().count() == sizes[-1]
+
+    table = st.best_call_upsert(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", max_files=1, on_update=check)
+    assert len(sizes) == len(files) and sizes == sorted(sizes)
     assert diff(table.current().collect(), duckdb_rows(reference_sql("best_call"), src)) == ""
 
 
-def test_backfill_reads_only_its_months_and_skips_finished_ones(spark, data_root):
+def test_a_repeated_batch_changes_nothing_and_mends_lost_buckets(spark):
+    path = fresh(spark, "merged")
+    table = MergedTable(spark, path, T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())]), ("k",),
+                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), buckets=4)
+    batch = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], "k long, n long")
+    table.merge(batch(*range(20)), 0)
+    for _ in range(2):
+        table.merge(batch(3, 4, 50), 1)
+    assert {tuple(row) for row in table.current().collect()} == {(k, 1 + (k in (3, 4))) for k in (*range(20), 50)}
+    whole = sorted(table.current().collect())
+    shutil.rmtree(f"{path}/bucket={table.rows().where('k = 3').first().bucket}")  # as if the last batch had stopped while it replaced it
+    assert len(table.current().collect()) < 21
+    table.merge(batch(3, 4, 50), 1)
+    assert sorted(table.current().collect()) == whole
+    table.merge(batch(), 2)
+    assert sorted(table.current().collect()) == whole
+
+
+def test_backfill_reads_only_its_months(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = dashboard_by_period(load_sources(spark, folder), ["202606", "202607"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("In(period, [202606,202607])") >= 2 and "GreaterThanOrEqual(sale_ts,2026-06-01T00:00)" in plan
+
+
+def test_backfill_goes_on_after_a_stop_and_computes_again_when_finished(spark, data_root, monkeypatch):
+    sources = load_sources(spark, os.path.join(data_root, "sf0.001"))
     out = fresh(spark, "backfill")
-    first = jobs.backfill_periods(spark, folder, out=out).inputFiles()
-    assert sorted(first) == sorted(jobs.backfill_periods(spark, folder, out=out).inputFiles())
+    periods = sorted(row.period for row in sources.leads.select("period").distinct().collect())
+    real, asked = refresh.dashboard_by_period, []
+
+    def stopping(src, todo, cfg):
+        asked.append(todo)
+        if len(asked) == 2:
+            raise RuntimeError("stopped")
+        return real(src, todo, cfg)
+
+    monkeypatch.setattr(refresh, "dashboard_by_period", stopping)
+    with pytest.raises(RuntimeError):
+        refresh.backfill_periods(spark, sources, out, batch_periods=1)
+    first = refresh.backfill_periods(spark, sources, out, batch_periods=1).collect()
+    assert asked == [[periods[0]], [periods[1]], *([period] for period in periods[1:])]
+    assert len(first) == 31 * len(periods)
+    sold = lambda rows: sum(row.value for row in rows if row.metric_id == 13)
+    second = refresh.backfill_periods(spark, replace(sources, sales=sources.sales.limit(0)), out).collect()
+    assert asked[-1] == periods and len(second) == len(first) and sold(second) == 0 < sold(first)
+    third = refresh.backfill_periods(spark, replace(sources, leads=sources.leads.where("period = '202607'")), out).collect()
+    assert {row.period for row in third} == {"202607"}
 
 
 def test_parquet_without_a_declared_column_is_an_error(spark, data_root, tmp_path):
