@@ -35,6 +35,7 @@ from leadflow.plans import followup as fu
 from leadflow.plans import refresh as rf
 from leadflow.plans import reports as rp
 from leadflow.plans.history import dashboard_by_day
+from leadflow.plans.paths import paths_to_sale as _paths
 from leadflow.sources import sinks
 from leadflow.sources.storage import resumable_path, work_path
 from leadflow.sources.tables import RAW_TABLES, SCHEMAS, Sources, load_sources, read_raw, read_source, table_path
@@ -382,6 +383,11 @@ def agent_skill(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -
     return fl.agent_skill(read_source(spark, "dialer_log", source_dir), read_source(spark, "dispositions", source_dir), cfg.effective_type)
 
 
+def paths_to_sale(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """Sequences of dispositions that buyers share before they buy, and how rare these are among others."""
+    return _paths(read_source(spark, "dial_attempts", source_dir), read_source(spark, "home_sales", source_dir))
+
+
 def next_month_leads(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
     """One number for each customer of all months who neither bought nor asked not to be called."""
     return cu.next_month_leads(_src(spark, source_dir), cfg)
