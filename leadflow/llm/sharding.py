@@ -1,11 +1,15 @@
 """Balanced shards that keep linked documents together, by label propagation with quotas.
 
-Documents with equal texts are linked. The largest groups are placed first, each whole in
-the fullest shard that still holds it; only a group that no shard has room for is split,
-over the shards with the most room. Smaller groups then start in the shards that a hash
-gives their members; in every round those that haven't settled ask for the shard where most
-of their members are, then for their next choice, and move there as long as it has room.
-What is left and documents without links fill up the shards.
+Documents with equal texts stay together, and texts that share a long line are linked. All
+texts start in the shard that a hash gives them. In every round each shared line looks
+where most of its texts are, and each text asks for the shard that most of its lines, rare
+ones above all, have found; as many texts move from one shard to another as move back.
+
+Then the labels are settled to the row. The largest groups of equal texts are placed first,
+each whole in the fullest shard that still holds it; only a group that no shard has room
+for is split, over the shards with the most room. The others go where they have moved, or
+to another shard if that one is full. What is left and texts without links fill up the
+shards.
 
 Groups are counted, never gathered: rows are lined up by where their group belongs, and
 the line is cut where a shard's share of it ends. So no step needs one group or one shard
@@ -14,7 +18,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import documents, saved
@@ -40,6 +44,43 @@ def place_largest(sizes: list[int], room: list[int]) -> list[list[tuple[int, int
     return places
 
 
+def shared_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """`text_hash` and `line` (a hash) of the lines of at least `min_chars` characters that several texts hold."""
+    lines = (docs.select(F.unhex(F.md5("text")).alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
+             .where(F.char_length("line") >= min_chars).select("text_hash", F.xxhash64(F.btrim("line")).alias("line")).distinct())
+    lines = saved(lines)
+    return lines.join(lines.groupBy("line").agg(F.count("*").alias("texts")).where("texts > 1").select("line"), "line", "left_semi")
+
+
+def _found_by_lines(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each shared `line` with its texts and the `found` shard that holds most of them; ties go by chance."""
+    held = links.join(labels.select("text_hash", "shard"), "text_hash").groupBy("line", "shard").agg(F.count("*").alias("n"))
+    return held.groupBy("line").agg(F.sum("n").alias("texts"), F.max(F.struct("n", F.xxhash64("line", "shard"), "shard")).alias("most")).select(
+        "line", "texts", "most.n", F.col("most.shard").alias("found"))
+
+
+def cut_links(links: DataFrame, labels: DataFrame) -> float:
+    """The share of links between lines and texts that lead out of the shard with most texts of the line."""
+    texts, inside = _found_by_lines(links, labels).agg(F.sum("texts"), F.sum("n")).first()
+    return 1 - inside / texts if texts else 0.0
+
+
+def move_towards_neighbours(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """One round: `labels` (`text_hash`, `n` rows, `shard`) after the moves that keep all shards as large as they were."""
+    asked = (links.join(_found_by_lines(links, labels), "line").groupBy("text_hash", "found").agg(F.sum(1 / F.col("texts")).alias("weight"))
+             .groupBy("text_hash").agg(F.max(F.struct("weight", F.xxhash64("text_hash", "found"), "found")).alias("best"))
+             .select("text_hash", F.col("best.found").alias("wish")))
+    batch = F.pmod(F.xxhash64("text_hash", F.lit("batch")), F.lit(BATCHES)).cast("int")
+    wishes = labels.join(asked, "text_hash", "left").withColumn("batch", batch)
+    flows = wishes.where("wish <> shard").groupBy("shard", "wish", "batch").agg(F.sum("n").alias("n"))  # a small table
+    upto = F.sum("n").over(Window.partitionBy("shard", "wish").orderBy("batch"))
+    back = flows.groupBy(F.col("wish").alias("shard"), F.col("shard").alias("wish")).agg(F.sum("n").alias("back"))
+    admitted = (flows.withColumn("upto", upto).join(back, ["shard", "wish"]).where(F.col("upto") <= F.col("back"))
+                .select("shard", "wish", "batch", F.lit(True).alias("moves")))
+    return (wishes.join(F.broadcast(admitted), ["shard", "wish", "batch"], "left")
+            .select("text_hash", "n", F.when(F.col("moves"), F.col("wish")).otherwise(F.col("shard")).alias("shard")))
+
+
 def _settle(units: DataFrame, room: list[int], turn: int) -> DataFrame:
     """One round: units without a `shard` ask for their choice number `turn` and get it if there is room."""
     other = F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(len(room))).cast("int")
@@ -58,7 +99,7 @@ def _settle(units: DataFrame, room: list[int], turn: int) -> DataFrame:
             .withColumn("shard", F.coalesce("shard", "new_shard")).drop("new_shard"))
 
 
-def propagate_labels(units: DataFrame, room: list[int], rounds: int) -> DataFrame:
+def settle_labels(units: DataFrame, room: list[int], rounds: int) -> DataFrame:
     """`units` with the `shard` where each settles, within the `room` of all shards; null where none had any."""
     units = units.withColumn("shard", F.lit(None).cast("int"))
     for turn in range(rounds):
@@ -68,12 +109,13 @@ def propagate_labels(units: DataFrame, room: list[int], rounds: int) -> DataFram
     return units
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4, id_col: str = "doc_id",
+def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4, min_chars: int = 40, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Every row of `docs` with its `shard`, 0 to `shards` - 1, and its `slot` there, gapless from 0.
 
     Shards differ by one row at most. Equal texts share a shard unless none has room for
-    all of them; then they fill as few as possible. Also returns `doc_id`, `size` (UTF-8
+    all of them; then they fill as few as possible. In `rounds` rounds texts move to those
+    with which they share lines of `min_chars` characters or more. Also returns `doc_id`, `size` (UTF-8
     bytes of the text and eight for the id) and `text_crc32`. A null text counts as an
     empty one; repeated rows and rows without an id take a slot each; other columns take
     no part.
@@ -82,18 +124,20 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4, id_col:
         "doc_id", (F.octet_length("text") + 8).cast("long").alias("size"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
         F.unhex(F.md5("text")).alias("text_hash")))
     total = rows.count()
-    votes = (rows.groupBy("text_hash", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("start"))
-             .agg(F.count("*").alias("n")))
-    units = saved(votes.groupBy("text_hash").agg(
-        F.sum("n").alias("n"),
-        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("less"), "start"))).getField("start").alias("choices"))
-        .where("n > 1"))
+    links = saved(shared_lines(documents(docs, id_col, text_col), min_chars))
+    start = F.pmod(F.xxhash64("text_hash"), F.lit(shards)).cast("int").alias("shard")
+    groups = rows.groupBy("text_hash").agg(F.count("*").alias("n"))
+    linked = links.select("text_hash", F.lit(True).alias("linked")).distinct()
+    units = saved(groups.join(linked, "text_hash", "left").where("n > 1 OR linked").select("text_hash", "n", start))
+    for _ in range(rounds):
+        units = saved(move_towards_neighbours(units, links))
+    units = units.select("text_hash", "n", F.array("shard").alias("choices"))
     is_large = F.col("n") * (LARGE * shards) > total
     large = sorted((-row.n, bytes(row.text_hash)) for row in units.where(is_large).select("text_hash", "n").collect())
     size = [total // shards + (shard < total % shards) for shard in range(shards)]
     room = [*size]
     places = place_largest([-less for less, _ in large], room)
-    settled = propagate_labels(units.where(~is_large), room, rounds)
+    settled = settle_labels(units.where(~is_large), room, rounds)
     whole = {row.shard: row.n for row in settled.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
 
     # The line: split groups with labels below 0, whole ones by shard, groups without a shard, and the other documents.
