@@ -46,6 +46,7 @@ def test_toxicity_without_labels_knows_threats(spark):
 
 def test_threats_in_all_forms():
     grammar = Grammar()
+    # Made up for this test.
     threats = ["I will murder you", "you should be killed", "They are going to hurt her!", "je vais te tuer", "ich werde dich töten", "te voy a matar"]
     harmless = ["I will beat the eggs for you", "they will not kill you", "you should kill the process", "you will be shot of it soon", "",
                 "beat it", "you should be on time"]
