@@ -1,7 +1,6 @@
 """Source readers, conforming raw extracts, the metric pivot, and streams that
 stop and resume from their checkpoint."""
 
-import datetime as dt
 import os
 import shutil
 import uuid
