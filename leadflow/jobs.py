@@ -318,6 +318,11 @@ def next_call_list(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C
     return fu.next_call_list(_src(spark, source_dir), cfg)
 
 
+def assign_call_list(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
+    """The next calls dealt to agents within a day's work, to agents whom the customers know where possible."""
+    return fu.assign_call_list(_src(spark, source_dir), cfg)
+
+
 def agent_sale_credit(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
     """Every home sale with the agent who last reached the customer before it."""
     return fu.agent_sale_credit(_src(spark, source_dir), cfg)
