@@ -4,50 +4,9 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 
-@dataclass(frozen=True)
-class CampaignConfig:
-    """Everything that selects one month of one campaign.
-
-    The sales range is closed (`start <= sale_ts <= end`); a sale with a time of
-    day on the last day falls outside it, exactly as the reports have always
-    counted. The dialer range is half-open (`start <= call_ts < end`).
-    """
-
-    period: str = "202607"
-    lead_campaign: str = "XSELL_MOBILE_NO_HOME"
-    call_campaign: str = "HOME"
-    dialer_campaign: str = "OBHOME01"
-    campaign_label: str = "XSELL_HOME"
-    sales_start: dt.datetime = dt.datetime(2026, 7, 1)
-    sales_end: dt.datetime = dt.datetime(2026, 7, 31)
-    dialer_start: dt.datetime = dt.datetime(2026, 7, 1)
-    dialer_end: dt.datetime = dt.datetime(2026, 8, 1)
-    phone_length: int = 10
-    effective_type: str = "CONTACTOS EFECTIVOS"
-    min_duration_s: int = 180
-    untyped_label: str = "Sin Tipificacion"
-
-    def for_period(self, period: str) -> "CampaignConfig":
-        """The same campaign for another `yyyyMM` month, ranges moved with it."""
-        year, month = int(period[:4]), int(period[4:6])
-        last_day = calendar.monthrange(year, month)[1]
-        first = dt.datetime(year, month, 1)
-        following = dt.datetime(year + month // 12, month % 12 + 1, 1)
-        return replace(
-            self,
-            period=period,
-            sales_start=first,
-            sales_end=dt.datetime(year, month, last_day),
-            dialer_start=first,
-            dialer_end=following,
-        )
-
-
-DEFAULT_CONFIG = CampaignConfig()
-
 #: Identity documents typed in where the real one is unknown.
 PLACEHOLDER_DOCS = ("0", "1", "9999999999")
 
@@ -120,6 +79,72 @@ REASON_RULES: dict[int, tuple[str, tuple[str, ...]]] = {
 }
 
 
+@dataclass(frozen=True)
+class DashboardRules:
+    """What the 31-metric dashboard counts as a plan group or a no-sale reason, and what it calls its metrics.
+
+    There are two plan groups, in the order of metrics 7 to 10, and a rule for each of metrics 14 to 31.
+    """
+
+    plan_groups: dict[str, tuple[str, ...]] = field(default_factory=lambda: PLAN_GROUPS)
+    reasons: dict[int, tuple[str, tuple[str, ...]]] = field(default_factory=lambda: REASON_RULES)
+    metric_names: dict[int, str] = field(default_factory=lambda: METRIC_NAMES)
+
+    def __post_init__(self):
+        if len(self.plan_groups) != 2 or OTHER_PLAN_GROUP in self.plan_groups:
+            raise ValueError(f"the dashboard has two plan groups besides {OTHER_PLAN_GROUP!r}, not {list(self.plan_groups)}")
+        for given, needed in ((self.reasons, REASON_RULES), (self.metric_names, METRIC_NAMES)):
+            if given.keys() != needed.keys():
+                raise ValueError(f"metrics {sorted(given.keys() ^ needed.keys())} are missing or unknown")
+
+    def sales_metrics(self) -> dict[str, tuple[int, int]]:
+        """The metrics that count households and services, by plan group."""
+        return {group: (7 + 2 * i, 8 + 2 * i) for i, group in enumerate((*self.plan_groups, OTHER_PLAN_GROUP))}
+
+
+@dataclass(frozen=True)
+class CampaignConfig:
+    """Everything that selects one month of one campaign.
+
+    The sales range is closed (`start <= sale_ts <= end`); a sale with a time of
+    day on the last day falls outside it, exactly as the reports have always
+    counted. The dialer range is half-open (`start <= call_ts < end`).
+    """
+
+    period: str = "202607"
+    lead_campaign: str = "XSELL_MOBILE_NO_HOME"
+    call_campaign: str = "HOME"
+    dialer_campaign: str = "OBHOME01"
+    campaign_label: str = "XSELL_HOME"
+    sales_start: dt.datetime = dt.datetime(2026, 7, 1)
+    sales_end: dt.datetime = dt.datetime(2026, 7, 31)
+    dialer_start: dt.datetime = dt.datetime(2026, 7, 1)
+    dialer_end: dt.datetime = dt.datetime(2026, 8, 1)
+    phone_length: int = 10
+    effective_type: str = "CONTACTOS EFECTIVOS"
+    min_duration_s: int = 180
+    untyped_label: str = "Sin Tipificacion"
+    rules: DashboardRules = field(default_factory=DashboardRules, hash=False)
+
+    def for_period(self, period: str) -> "CampaignConfig":
+        """The same campaign for another `yyyyMM` month, ranges moved with it."""
+        year, month = int(period[:4]), int(period[4:6])
+        last_day = calendar.monthrange(year, month)[1]
+        first = dt.datetime(year, month, 1)
+        following = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        return replace(
+            self,
+            period=period,
+            sales_start=first,
+            sales_end=dt.datetime(year, month, last_day),
+            dialer_start=first,
+            dialer_end=following,
+        )
+
+
+DEFAULT_CONFIG = CampaignConfig()
+
+
 @dataclass(frozen=True)
 class CampaignRules:
     """How one lead campaign groups its plans and no-sale reasons, written like `PLAN_GROUPS` and `REASON_RULES`."""

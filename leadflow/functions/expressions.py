@@ -60,10 +60,10 @@ def service_count(internet: str = "internet", voice: str = "voice", tv: str = "t
     return flag(internet) + flag(voice) + flag(tv)
 
 
-def plan_group(c: str | Column = "plan") -> Column:
+def plan_group(c: str | Column = "plan", groups: dict[str, tuple[str, ...]] = PLAN_GROUPS) -> Column:
     """Plan group by exact text: listed codes form their group, all else 'other'."""
     expr = None
-    for group, codes in PLAN_GROUPS.items():
+    for group, codes in groups.items():
         cond = col_(c).isin(*codes)
         expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
     return expr.otherwise(F.lit(OTHER_PLAN_GROUP))

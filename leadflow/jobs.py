@@ -84,7 +84,7 @@ def dedupe_dial_attempts(spark: SparkSession, source_dir: str, cfg: CampaignConf
 
 def tag_reasons(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
     """No-sale reason ids met by each taxonomy status's label."""
-    return _tag(_collapse(_src(spark, source_dir).dispositions)).select("status", "label", "reasons")
+    return _tag(_collapse(_src(spark, source_dir).dispositions), cfg.rules.reasons).select("status", "label", "reasons")
 
 
 def bucket_plans(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
@@ -153,11 +153,11 @@ def funnel_counts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C)
 
 
 def sales_by_plan_group(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
-    return _plan_groups(rp.enriched_leads(_src(spark, source_dir), cfg))
+    return _plan_groups(rp.enriched_leads(_src(spark, source_dir), cfg), cfg.rules)
 
 
 def reason_counts(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:
-    return _reasons(rp.enriched_leads(_src(spark, source_dir), cfg))
+    return _reasons(rp.enriched_leads(_src(spark, source_dir), cfg), cfg.rules)
 
 
 def metrics_wide(spark: SparkSession, source_dir: str, cfg: CampaignConfig = C) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.config import METRIC_NAMES, OTHER_PLAN_GROUP, PLAN_GROUPS, REASON_RULES
+from leadflow.config import DashboardRules, METRIC_NAMES, OTHER_PLAN_GROUP
 from leadflow.functions.expressions import flag, plan_group, safe_ratio, service_count, sql_text
 from leadflow.operators.taxonomy import reason_column
 
@@ -36,12 +36,12 @@ def _sum0(expr: Column) -> Column:
     return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
 
 
-def metric_sql() -> dict[int, str]:
+def metric_sql(rules: DashboardRules) -> dict[int, str]:
     """The 31 metrics as SQL aggregate expressions over enriched, reason-tagged
     leads (flags NULL as 0; plan groups by exact text; reasons need effective)."""
     mg, ct, ef = "coalesce(managed, 0)", "coalesce(contacted, 0)", "coalesce(effective, 0)"
     group = ("CASE " + " ".join(f"WHEN plan IN ({', '.join(sql_text(c) for c in codes)}) THEN {sql_text(g)}"
-                                for g, codes in PLAN_GROUPS.items())
+                                for g, codes in rules.plan_groups.items())
              + f" ELSE {sql_text(OTHER_PLAN_GROUP)} END")
     services = "coalesce(internet, 0) + coalesce(voice, 0) + coalesce(tv, 0)"
     out = {
@@ -53,24 +53,23 @@ def metric_sql() -> dict[int, str]:
         6: f"count_if({mg} = 1 AND {ct} = 0)",
         13: "count_if(coalesce(sold, false))",
     }
-    slots = {"5116": (7, 8), "5143": (9, 10), OTHER_PLAN_GROUP: (11, 12)}
-    for name, (households, svc) in slots.items():
+    for name, (households, svc) in rules.sales_metrics().items():
         in_group = f"coalesce(sold, false) AND ({group}) = {sql_text(name)}"
         out[households] = f"count_if({in_group} AND coalesce(internet = 1, false))"
         out[svc] = f"coalesce(sum(CASE WHEN {in_group} THEN {services} ELSE 0 END), 0)"
-    for m in REASON_RULES:
+    for m in rules.reasons:
         out[m] = f"count_if({ef} = 1 AND coalesce({reason_column(m)}, false))"
     return out
 
 
-def metric_columns() -> dict[int, Column]:
+def metric_columns(rules: DashboardRules = DashboardRules()) -> dict[int, Column]:
     """Aggregate columns of the 31 metrics, as bigint."""
-    return {m: F.expr(f"CAST({e} AS BIGINT)") for m, e in metric_sql().items()}
+    return {m: F.expr(f"CAST({e} AS BIGINT)") for m, e in metric_sql(rules).items()}
 
 
-def dashboard_wide(enriched: DataFrame) -> DataFrame:
+def dashboard_wide(enriched: DataFrame, rules: DashboardRules = DashboardRules()) -> DataFrame:
     """One row with bigint columns m1..m31; an empty input gives zeros."""
-    cols = metric_columns()
+    cols = metric_columns(rules)
     return enriched.agg(*[cols[m].alias(f"m{m}") for m in sorted(cols)])
 
 
@@ -78,12 +77,12 @@ def _inline(rows: list[str]) -> Column:
     return F.expr(f"inline(array({', '.join(rows)}))")
 
 
-def unpivot_metrics(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def unpivot_metrics(wide: DataFrame, keep: tuple[str, ...] = (), names: dict[int, str] = METRIC_NAMES) -> DataFrame:
     """The wide metric row as 31 (metric_id, metric, value) rows in catalogue order;
     `keep` columns are repeated on every row."""
     return wide.select(*keep, _inline([
         f"named_struct('metric_id', {m}, 'metric', {sql_text(name)}, 'value', CAST(coalesce(m{m}, 0) AS BIGINT))"
-        for m, name in METRIC_NAMES.items()]))
+        for m, name in names.items()]))
 
 
 def pivot_metrics(long: DataFrame) -> DataFrame:
@@ -112,24 +111,24 @@ def funnel_counts(enriched: DataFrame) -> DataFrame:
     return enriched.agg(*[cols[m].alias(name) for m, name in zip(range(1, 7), FUNNEL_COLUMNS)])
 
 
-def sales_by_plan_group(enriched: DataFrame) -> DataFrame:
+def sales_by_plan_group(enriched: DataFrame, rules: DashboardRules = DashboardRules()) -> DataFrame:
     """Households and services per plan group, plus all sold leads (services NULL)."""
-    wide = enriched.agg(*[c.alias(f"m{m}") for m, c in metric_columns().items() if 7 <= m <= 13])
+    wide = enriched.agg(*[c.alias(f"m{m}") for m, c in metric_columns(rules).items() if 7 <= m <= 13])
     rows = [F.struct(F.lit(g).alias("plan_group"), F.col(f"m{h}").alias("households"),
                      F.col(f"m{s}").alias("services"))
-            for g, (h, s) in {"5116": (7, 8), "5143": (9, 10), OTHER_PLAN_GROUP: (11, 12)}.items()]
+            for g, (h, s) in rules.sales_metrics().items()]
     rows.append(F.struct(F.lit("all").alias("plan_group"), F.col("m13").alias("households"),
                          F.lit(None).cast("long").alias("services")))
     return wide.select(F.inline(F.array(*rows)))
 
 
-def reason_counts(enriched: DataFrame) -> DataFrame:
+def reason_counts(enriched: DataFrame, rules: DashboardRules = DashboardRules()) -> DataFrame:
     """Effective contacts per no-sale reason 14-31, zero counts kept."""
-    cols = metric_columns()
-    wide = enriched.agg(*[cols[m].alias(f"m{m}") for m in REASON_RULES])
+    cols = metric_columns(rules)
+    wide = enriched.agg(*[cols[m].alias(f"m{m}") for m in rules.reasons])
     return wide.select(_inline([
-        f"named_struct('metric_id', {m}, 'metric', {sql_text(METRIC_NAMES[m])}, 'leads', m{m})"
-        for m in REASON_RULES]))
+        f"named_struct('metric_id', {m}, 'metric', {sql_text(rules.metric_names[m])}, 'leads', m{m})"
+        for m in rules.reasons]))
 
 
 def coverage_by_plan(flagged: DataFrame, label: str, counted: Column | None = None,

@@ -35,19 +35,19 @@ def reason_column(metric_id: int) -> str:
     return f"r{metric_id}"
 
 
-def reason_sql(metric_id: int, folded: str) -> str:
+def reason_sql(rule: tuple[str, tuple[str, ...]], folded: str) -> str:
     """The reason test as a SQL expression over an already folded label column."""
-    mode, texts = REASON_RULES[metric_id]
+    mode, texts = rule
     tests = [f"contains({folded}, {sql_text(fold_literal(t))})" for t in texts]
     return "coalesce(" + (" AND " if mode == "all" else " OR ").join(tests) + ", false)"
 
 
-def tag_reasons(taxonomy: DataFrame) -> DataFrame:
+def tag_reasons(taxonomy: DataFrame, reasons: dict[int, tuple[str, tuple[str, ...]]] = REASON_RULES) -> DataFrame:
     """One boolean column per no-sale reason, plus `reasons`: the ids met, ascending.
 
     The label is folded once; the eighteen tests are plain SQL expressions over it.
     """
     folded = taxonomy.withColumn("__fl", F.expr(f"translate(upper(label), '{ACCENTED}', '{PLAIN}')"))
-    ids = ", ".join(f"CASE WHEN {reason_column(m)} THEN {m} END" for m in sorted(REASON_RULES))
-    tagged = folded.select("*", *[F.expr(reason_sql(m, "__fl")).alias(reason_column(m)) for m in REASON_RULES])
+    ids = ", ".join(f"CASE WHEN {reason_column(m)} THEN {m} END" for m in sorted(reasons))
+    tagged = folded.select("*", *[F.expr(reason_sql(rule, "__fl")).alias(reason_column(m)) for m, rule in reasons.items()])
     return tagged.select("*", F.expr(f"filter(array({ids}), x -> x IS NOT NULL)").alias("reasons")).drop("__fl")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.config import CampaignConfig, DEFAULT_CONFIG, REASON_RULES
+from leadflow.config import CampaignConfig, DEFAULT_CONFIG
 from leadflow.functions.expressions import flag, period_of, plan_group, safe_ratio, service_count, valid_phone
 from leadflow.operators.attribution import (attribute_sales, match_by_document, match_by_phone, month_sales,
                                             unmatched_sales)
@@ -98,7 +98,7 @@ def reason_by_zone(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFr
     """Effective contacts per (zone, no-sale reason); zero counts are left out."""
     zones = _lead_attribute(src, cfg, "zone").select("phone", "zone")
     effective = enriched_leads(src, cfg).where(flag("effective") == 1)
-    ids = F.array(*[F.when(F.col(f"r{m}"), F.lit(m)) for m in sorted(REASON_RULES)])
+    ids = F.array(*[F.when(F.col(f"r{m}"), F.lit(m)) for m in sorted(cfg.rules.reasons)])
     tagged = effective.join(zones, "phone", "left").select(
         "zone", F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("metric_id"))
     return tagged.groupBy("zone", F.col("metric_id").cast("int").alias("metric_id")).agg(
@@ -207,7 +207,7 @@ def cumulative_daily_sales(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -
 def sales_by_month_plan(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sale rows, households and services per sale month and plan group."""
     return (src.sales.where(F.col("sale_ts").isNotNull())
-            .groupBy(period_of("sale_ts").alias("month"), plan_group("plan").alias("plan_group"))
+            .groupBy(period_of("sale_ts").alias("month"), plan_group("plan", cfg.rules.plan_groups).alias("plan_group"))
             .agg(F.count(F.lit(1)).alias("sale_rows"),
                  F.count_if(F.coalesce(F.col("internet") == 1, F.lit(False))).alias("households"),
                  F.sum(service_count()).cast("long").alias("services")))
@@ -215,7 +215,7 @@ def sales_by_month_plan(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> D
 
 def bucket_plans(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plan group and service count of every sale row."""
-    return src.sales.select("sale_phone", "plan", plan_group("plan").alias("plan_group"),
+    return src.sales.select("sale_phone", "plan", plan_group("plan", cfg.rules.plan_groups).alias("plan_group"),
                             service_count().cast("int").alias("services"))
 
 

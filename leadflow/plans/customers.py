@@ -50,7 +50,7 @@ def next_month_leads(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> Data
     phones = nodes.where("kind = 'phone'").select(F.col("value").alias("phone"), "cluster")
     documents = nodes.where("kind = 'document'").select(F.col("value").alias("doc_id"), "cluster")
     refused = (src.attempts.select("phone", "status").unionByName(src.dialer.select("phone", "status"))
-               .join(do_not_call_statuses(src), "status", "left_semi").select("phone"))
+               .join(do_not_call_statuses(src, cfg), "status", "left_semi").select("phone"))
     out = (phones.join(refused.unionByName(src.sales.select(F.col("sale_phone").alias("phone"))).distinct(), "phone", "left_semi")
            .select("cluster").unionByName(documents.join(src.sales.select("doc_id").distinct(), "doc_id", "left_semi").select("cluster")))
     effective = (src.attempts.where("effective = 1").select("phone", "call_id").distinct().groupBy("phone")

@@ -85,12 +85,12 @@ def dashboard_by_day(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> Data
         "day", F.date_sub(F.coalesce("until", F.date_add(F.lit(last), 1)), 1).alias("until"),
         *(F.col(f"best.p_{name}").alias(name) for name in ("status", "managed", "contacted", "effective")),
         (F.col("by_phone").isNotNull() | F.coalesce("by_doc.sold", F.lit(False))).alias("sold"), *map(sale, SALE_VALUES))
-    counts = leads.join(tagged_taxonomy(src), "status", "left").groupBy("day", "until").agg(
-        *(column.alias(f"m{m}") for m, column in metric_columns().items()))
+    counts = leads.join(tagged_taxonomy(src, cfg), "status", "left").groupBy("day", "until").agg(
+        *(column.alias(f"m{m}") for m, column in metric_columns(cfg.rules).items()))
     names = [name for name in counts.columns if name not in ("day", "until")]
     valid = (counts.withColumn("day", F.explode(F.sequence("day", "until"))).groupBy("day")
              .agg(*(F.sum(name).alias(name) for name in names)))
     days = src.leads.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    rows = unpivot_metrics(days.join(valid, "day", "left"), keep=("day",))
+    rows = unpivot_metrics(days.join(valid, "day", "left"), keep=("day",), names=cfg.rules.metric_names)
     before = F.lag("value").over(Window.partitionBy("metric_id").orderBy("day"))
     return rows.withColumn("change", F.col("value") - before)

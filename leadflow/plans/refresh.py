@@ -103,13 +103,13 @@ def dashboard_by_period(src: Sources, periods: list[str], cfg: CampaignConfig =
     by_doc = per_doc.join(leads, ["period", "doc_id"], "inner").select("period", "phone", *SALE_VALUES)
     sold = by_phone.unionByName(by_doc).groupBy("period", "phone").agg(*[F.max(c).alias(c) for c in SALE_VALUES])
     enriched = (leads.join(best, ["period", "phone"], "left")
-                     .join(tagged_taxonomy(src), "status", "left")
+                     .join(tagged_taxonomy(src, cfg), "status", "left")
                      .join(sold.withColumn("sold", F.lit(True)), ["period", "phone"], "left")
                      .withColumn("sold", F.coalesce(F.col("sold"), F.lit(False))))
-    cols = metric_columns()
+    cols = metric_columns(cfg.rules)
     wide = enriched.groupBy("period").agg(*[cols[m].alias(f"m{m}") for m in sorted(cols)])
     every = src.leads.sparkSession.createDataFrame([(p,) for p in periods], "period string")
-    return unpivot_metrics(every.join(wide, "period", "left"), keep=("period",))
+    return unpivot_metrics(every.join(wide, "period", "left"), keep=("period",), names=cfg.rules.metric_names)
 
 
 def backfill_periods(spark: SparkSession, src: Sources, out: str, cfg: CampaignConfig = DEFAULT_CONFIG,

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.config import BREAKDOWN_KEYS, CampaignConfig, DEFAULT_CONFIG, PAYLOAD_KEYS, REASON_RULES
+from leadflow.config import BREAKDOWN_KEYS, CampaignConfig, DEFAULT_CONFIG, PAYLOAD_KEYS
 from leadflow.functions.expressions import flag, refresh_stamp, yes_no
 from leadflow.operators.attribution import attribute_sales, filter_sales, month_sales, sold_mobile_pairs
 from leadflow.operators.calls import best_call, count_attempts, filter_calls
@@ -32,10 +32,10 @@ def month_calls(src: Sources, cfg: CampaignConfig) -> DataFrame:
     return filter_calls(src.attempts, cfg.period, cfg.call_campaign)
 
 
-def tagged_taxonomy(src: Sources) -> DataFrame:
+def tagged_taxonomy(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Collapsed taxonomy with one boolean per no-sale reason, ready to broadcast."""
-    tax = tag_reasons(collapse_taxonomy(src.dispositions))
-    return tax.select("status", "label", *[reason_column(m) for m in REASON_RULES])
+    tax = tag_reasons(collapse_taxonomy(src.dispositions), cfg.rules.reasons)
+    return tax.select("status", "label", *[reason_column(m) for m in cfg.rules.reasons])
 
 
 def enriched_leads(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -43,17 +43,17 @@ def enriched_leads(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFr
     leads = campaign_leads(src.leads, cfg)
     best = best_call(month_calls(src, cfg))
     sold = attribute_sales(month_sales(src.sales, cfg), leads)
-    return enrich_leads(leads, best, tagged_taxonomy(src), sold)
+    return enrich_leads(leads, best, tagged_taxonomy(src, cfg), sold)
 
 
 def metrics_wide(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 31 metrics as one row m1..m31 with household and service totals."""
-    return with_totals(dashboard_wide(enriched_leads(src, cfg)))
+    return with_totals(dashboard_wide(enriched_leads(src, cfg), cfg.rules))
 
 
 def campaign_dashboard(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """The monthly KPI dashboard: always 31 (metric_id, metric, value) rows."""
-    return unpivot_metrics(dashboard_wide(enriched_leads(src, cfg)))
+    return unpivot_metrics(dashboard_wide(enriched_leads(src, cfg), cfg.rules), names=cfg.rules.metric_names)
 
 
 def sales_origin(src: Sources, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,16 +2,18 @@
 accents, byte lengths and range edges."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.config import METRIC_NAMES
+from leadflow.config import DashboardRules, METRIC_NAMES, REASON_RULES
 from leadflow.functions.expressions import fold_text, safe_ratio, valid_phone
 from leadflow.operators.attribution import attribute_sales, month_sales, sold_mobiles
 from leadflow.operators.calls import best_call
 from leadflow.operators.dialer import latest_call
 from leadflow.operators.taxonomy import collapse_taxonomy, tag_reasons
+from leadflow.plans.refresh import dashboard_by_period
 from leadflow.plans.reports import campaign_dashboard
 from leadflow.sources.tables import SCHEMAS, Sources
 from leadflow.config import DEFAULT_CONFIG as CFG
@@ -135,6 +137,27 @@ def test_dashboard_counts_shared_document_credit_for_each_lead(spark):
     assert (m[1], m[2], m[4], m[7], m[8], m[13], m[14], m[15], m[16]) == (2, 1, 1, 2, 6, 2, 1, 1, 1)
 
 
+def test_dashboard_by_other_plan_groups_and_reasons(spark):
+    src = Sources(
+        leads=frame(spark, "lead_assignments", [lead(f"300000000{i}", f"D{i}") for i in range(4)]),
+        attempts=frame(spark, "dial_attempts", [attempt(1, "3000000001", "MOVING", 2, T(2026, 7, 2), 1, 1, 1)]),
+        dialer=frame(spark, "dialer_log", []),
+        dispositions=frame(spark, "dispositions", [("MOVING", "CONTACTO EFECTIVO-Se muda de país", "CONTACTOS EFECTIVOS")]),
+        sales=frame(spark, "home_sales", [sale(f"300000000{i}", None, T(2026, 7, 10), plan, 1, 1, 0)
+                                          for i, plan in enumerate(("900", "5116", "5143", "901"))]))
+    rules = DashboardRules(plan_groups={"fibre": ("900", "901"), "cable": ("5143",)}, reasons=REASON_RULES | {20: ("any", ("SE MUDA",))},
+                           metric_names=METRIC_NAMES | {7: "Fibre households", 20: "Moves house"})
+    cfg = replace(CFG, rules=rules)
+    rows = {r.metric_id: (r.metric, r.value) for r in campaign_dashboard(src, cfg).collect()}
+    assert [rows[m][1] for m in range(7, 14)] == [2, 4, 1, 2, 1, 2, 4]
+    assert rows[7][0] == "Fibre households" and rows[20] == ("Moves house", 1) and rows[16][1] == 0
+    assert {r.period: r.value for r in dashboard_by_period(src, ["202607"], cfg).where("metric_id = 20").collect()} == {"202607": 1}
+    with pytest.raises(ValueError, match="two plan groups"):
+        DashboardRules(plan_groups={"fibre": ("900",)})
+    with pytest.raises(ValueError, match="20"):
+        DashboardRules(reasons={m: rule for m, rule in REASON_RULES.items() if m != 20})
+
+
 def test_ratio_is_rounded_once_beyond_ten_thousand_rows(spark):
     pairs = [(n, d) for d in (10001, 20001, 123457, 9_999_999) for n in (0, 1, d // 2, d // 2 + 1, d // 3, d)]
     rows = spark.createDataFrame(pairs + [(5, 0)], "n long, d long").select("n", "d", safe_ratio("n", "d", 100).alias("x")).collect()
