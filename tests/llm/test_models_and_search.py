@@ -1,8 +1,10 @@
 """Learned operators on held-out rows, vector search against brute force, and the whole pipeline."""
 
+import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -91,10 +93,12 @@ def test_codewords_differ():
 
 def test_nearest_vectors_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
+    monkeypatch.setattr(vector_search, "SHARD_VALUES", 100)  # some cells are more than one shard
     vectors = np.random.default_rng(1).integers(-3, 4, (300, 4))  # small numbers give many ties
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
     df = spark.createDataFrame(rows + [(500, None), (501, [1, None, 2, 3]), (None, [1, 2, 3, 4]), (502, [9, 9])], "vec_id long, vector array<long>")
-    found = nearest_vectors(df.where("vec_id % 7 = 0"), df, k=5, shard_rows=60, block_rows=10).collect()
+    queries = df.where("vec_id % 7 = 0")
+    found = nearest_vectors(queries.unionByName(queries), df, k=5, cell_rows=60, block_rows=10).collect()
     expected = set()
     for query in range(0, 300, 7):
         scores = vectors @ vectors[query]
@@ -103,6 +107,32 @@ def test_nearest_vectors_over_many_shards(spark, monkeypatch):
     assert {tuple(row) for row in found} == expected
 
 
+def test_queries_go_only_to_cells_that_can_hold_their_best():
+    draw = np.random.default_rng(2)
+    corners = 1000 * np.array(list(itertools.product((-1, 1), repeat=3)))
+    vectors = np.concatenate([corner + draw.integers(-9, 10, (40, 3)) for corner in corners])
+    splits = vector_search._splits(vectors, 8)
+    batch = pa.record_batch({"vec_id": range(320), "vector": vectors.tolist(), "size": [3] * 320})
+    (dealt,) = vector_search._deal([batch], {3: splits})
+    cells = np.array(dealt["cell"])
+    boxes = pa.table({"cell": pa.array(range(8), pa.int32()), "low": [vectors[cells == c].min(axis=0).tolist() for c in range(8)],
+                      "high": [vectors[cells == c].max(axis=0).tolist() for c in range(8)]})
+    kth = [int(np.sort(vectors @ query)[-10]) for query in vectors]
+    routed = vector_search._route(pa.table({"query": vectors.tolist(), "least": kth}), boxes)["cells"].to_pylist()
+    for query, least, to in zip(vectors, kth, routed):
+        assert set(cells[vectors @ query >= least]) <= set(to)
+    assert sum(map(len, routed)) == len(vectors)
+
+
+def test_nearest_vectors_of_empty_tables_and_too_large_numbers(spark):
+    df = spark.createDataFrame([(0, [1, 2]), (1, [3, -4])], "vec_id long, vector array<long>")
+    for queries, vectors in ((df.limit(0), df), (df, df.limit(0))):
+        assert nearest_vectors(queries, vectors).count() == 0
+    huge = spark.createDataFrame([(2, [1 << 40, 0]), (3, [1 << 40, 0])], df.schema)
+    with pytest.raises(Exception, match="too large"):
+        nearest_vectors(huge, huge).collect()
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     rows = [(i, text, i % 3) for i, text, _ in _toxic_corpus(200)]
     near = " ".join(f"n{i}" for i in range(60))
