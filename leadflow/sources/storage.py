@@ -42,7 +42,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 #: Raised whenever jobs store their results in another way, so that they start anew and don't misread old ones.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def resumable_path(spark: SparkSession, name: str, *inputs: object) -> str:

@@ -91,28 +91,32 @@ def funnel_counts_stream(spark: SparkSession, location: str, target: str, checkp
 
 def hourly_dialer_counts(spark: SparkSession, location: str, target: str, checkpoint: str,
                          cfg: CampaignConfig = DEFAULT_CONFIG, max_files: int = MAX_FILES,
-                         trigger_once: bool = True) -> PartitionedTable:
+                         trigger_once: bool = True) -> MergedTable:
     """Hourly calls and long effective calls per dialer campaign, late rows included.
 
-    Calls are stored by day and batch. Copies of a call share its time, so only the days
+    Calls are stored by day and batch. Copies of a call share its time, so only the hours
     that a batch touches are counted again, over distinct calls; the stream itself keeps
-    no state, and a row may arrive any time later.
+    no state, and a row may arrive any time later. Calls are only ever added, so the
+    greatest count of an hour is the newest.
     """
     tax = collapse_taxonomy(read_source(spark, "dispositions", location)).select("status", "contact_type")
     long_eff = F.coalesce((F.col("contact_type") == F.lit(cfg.effective_type))
                           & (F.coalesce(F.col("duration_s"), F.lit(0)) >= cfg.min_duration_s), F.lit(False))
     calls = PartitionedTable(spark, target + "/calls", DIALER_SCHEMA, by=("day", "batch"))
-    counts = PartitionedTable(spark, target + "/counts", HOURLY_SCHEMA, by=("day",))
+    counts = MergedTable(spark, target + "/counts", HOURLY_SCHEMA, ("campaign_id", "hour"), lambda rows: rows.groupBy(
+        "campaign_id", "hour").agg(*[F.max(c).alias(c) for c in ("calls", "long_effective")]))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", "call_ts").cast("timestamp_ntz").alias("hour")
         day = F.coalesce(F.to_date("call_ts").cast("string"), F.lit("none")).alias("day")
         calls.replace(batch.select("log_id", "campaign_id", "status", "duration_s", hour, day).distinct(), batch_id)
-        # One value for each calendar day in the batch.
-        days = [r["day"] for r in calls.rows().where(F.col("batch") == batch_id).select("day").distinct().collect()]
-        touched = calls.rows().where(F.col("day").isin(days)).drop("batch").distinct()
-        counts.replace(touched.join(tax, "status", "left").groupBy("day", "campaign_id", "hour").agg(
-            F.count(F.lit(1)).alias("calls"), F.count_if(long_eff).alias("long_effective")))
+        hours = calls.rows().where(F.col("batch") == batch_id).select("day", F.col("hour").alias("own_hour")).distinct()
+        # One value for each calendar day in the batch, so that only these days' files are read.
+        days = [r["day"] for r in hours.select("day").distinct().collect()]
+        touched = (calls.rows().where(F.col("day").isin(days)).join(hours.drop("day"), F.col("hour").eqNullSafe(F.col("own_hour")), "left_semi")
+                   .drop("day", "batch").distinct())
+        counts.merge(touched.join(tax, "status", "left").groupBy("campaign_id", "hour").agg(
+            F.count(F.lit(1)).alias("calls"), F.count_if(long_eff).alias("long_effective")), batch_id)
 
     writer = _stream(spark, location, "dialer_log", max_files).writeStream.foreachBatch(recount)
     _run(writer, checkpoint, trigger_once)
