@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_table, saved
+from leadflow.llm.common import read_table, written
 from leadflow.llm.exact_dedup import exact_duplicates
 from leadflow.llm.jobs import TOXIC_FROM, held_out
 from leadflow.llm.near_dedup import near_duplicates
@@ -23,8 +23,9 @@ from leadflow.sources.storage import work_path
 
 
 def _new_column(docs: DataFrame, name: str) -> str:
-    """`name`, longer if `docs` has such a column."""
-    while name in docs.columns:
+    """`name`, longer if `docs` has such a column in upper or lower case."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
         name += "_"
     return name
 
@@ -36,24 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFra
     return score_toxicity(docs, grammar, out_col=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """`docs` with a number of its own for every row as `name`, which stays the same however often they are read.
+def _drop_copies(docs: DataFrame, find: Callable[..., DataFrame], without_id: int) -> DataFrame:
+    """The rows of `docs` that `find` keeps; `without_id` is added to the numbers of rows that lack a doc_id.
 
-    Rows straight from files are numbered by file and place there; others are saved first.
+    Every row gets a number, since rows may repeat an id or have none. They are written with
+    it, so that it stays the same when they are read again, also after executors are lost.
     """
-    if not docs.inputFiles() or not docs._jdf.queryExecution().analyzed().children().isEmpty():
-        return saved(docs.withColumn(name, F.monotonically_increasing_id()))
-    paths = sorted(row.file_path for row in docs.select("_metadata.file_path").distinct().collect())
-    path, file = _new_column(docs, "path"), _new_column(docs, "file")
-    files = docs.sparkSession.createDataFrame([*zip(paths, range(len(paths)))], f"{path} string, {file} long")
-    return (docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(name))
-            .join(F.broadcast(files), path).withColumn(name, F.shiftleft(file, 40) + F.col(name)).select(*docs.columns, name))
-
-
-def _drop_copies(docs: DataFrame, find: Callable[..., DataFrame], without_id: int) -> DataFrame:
-    """The rows of `docs` that `find` keeps; `without_id` is added to the numbers of rows that lack a doc_id."""
     row = _new_column(docs, "row")
-    docs = _numbered(docs, row).withColumn(row, F.col(row) + F.when(F.col("doc_id").isNull(), without_id).otherwise(0))
+    number = F.monotonically_increasing_id() + F.when(F.col("doc_id").isNull(), without_id).otherwise(0)
+    docs = written(docs.withColumn(row, number))
     copies = find(docs, id_col=row).where("NOT kept").select(F.col("doc_id").alias(row))
     return docs.join(copies, row, "left_anti").drop(row)
 
