@@ -134,7 +134,7 @@ class BlockIndex:
         return found
 
 
-def _blocks(texts: pa.Array, size: int = 8 << 20) -> Iterator[list[str]]:
+def _blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """`texts` in blocks of about `size` characters, so that an index stays small."""
     block, chars = [], 0
     for text in texts:
