@@ -1,9 +1,6 @@
 -- Expected result of agent_performance, in DuckDB SQL over the raw tables.
-WITH dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00'),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status)
-, x AS (SELECT DISTINCT * FROM dl WHERE agent_user IS NOT NULL)
+WITH x AS (
+    SELECT DISTINCT * FROM dl WHERE agent_user IS NOT NULL)
 SELECT x.agent_user, CAST(count(*) AS BIGINT) AS calls,
     CAST(count(*) FILTER (WHERE t.contact_type = 'CONTACTOS EFECTIVOS') AS BIGINT) AS effective,
     CAST(count(*) FILTER (WHERE t.contact_type = 'CONTACTOS EFECTIVOS' AND x.duration_s >= 180) AS BIGINT) AS long_effective,

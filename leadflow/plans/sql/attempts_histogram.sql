@@ -1,10 +1,3 @@
 -- Expected result of attempts_histogram, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-att AS (SELECT phone, count(*) AS attempts FROM calls GROUP BY phone)
 SELECT CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts, CAST(count(*) AS BIGINT) AS leads
 FROM leads l LEFT JOIN att a ON l.phone = a.phone GROUP BY 1

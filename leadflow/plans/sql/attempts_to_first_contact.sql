@@ -1,12 +1,14 @@
 -- Expected result of attempts_to_first_contact, in DuckDB SQL over the raw tables.
-WITH calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL)
-, d AS (SELECT DISTINCT * FROM calls),
-tot AS (SELECT phone, count(*) AS n FROM d GROUP BY phone),
-fc AS (SELECT phone, call_ts, call_id FROM (
+WITH d AS (
+    SELECT DISTINCT * FROM calls),
+tot AS (
+    SELECT phone, count(*) AS n FROM d GROUP BY phone),
+fc AS (
+    SELECT phone, call_ts, call_id FROM (
         SELECT phone, call_ts, call_id, row_number() OVER (PARTITION BY phone ORDER BY call_ts, call_id) AS rn
         FROM d WHERE contacted = 1) WHERE rn = 1),
-bf AS (SELECT fc.phone, count(x.call_id) AS n FROM fc LEFT JOIN d x ON x.phone = fc.phone
+bf AS (
+    SELECT fc.phone, count(x.call_id) AS n FROM fc LEFT JOIN d x ON x.phone = fc.phone
         AND (x.call_ts < fc.call_ts OR (x.call_ts = fc.call_ts AND x.call_id < fc.call_id)) GROUP BY fc.phone)
 SELECT tot.phone, CAST(tot.n AS BIGINT) AS total_attempts,
     CAST(CASE WHEN fc.phone IS NULL THEN tot.n ELSE bf.n END AS BIGINT) AS attempts_before, fc.call_ts AS first_contact_ts

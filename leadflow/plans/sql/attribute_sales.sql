@@ -1,19 +1,2 @@
 -- Expected result of attribute_sales, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-m AS (
-    SELECT l.phone, l.doc_id AS lead_doc, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'phone' AS via
-    FROM sales_m s JOIN leads l ON s.sale_phone = l.phone
-    UNION ALL
-    SELECT l.phone, l.doc_id, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'document'
-    FROM sales_m s JOIN leads l ON s.doc_id = l.doc_id
-    WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM leads)),
-sold AS (
-    SELECT phone, count(*) AS sale_rows, min(sale_ts) AS first_sale_ts, max(plan) AS plan,
-           max(internet) AS internet, max(voice) AS voice, max(tv) AS tv
-    FROM m GROUP BY phone)
 SELECT phone, plan, internet, voice, tv FROM sold

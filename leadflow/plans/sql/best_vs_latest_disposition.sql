@@ -1,23 +1,4 @@
 -- Expected result of best_vs_latest_disposition, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1),
-dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00'),
-latest AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, duration_s, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY call_ts DESC NULLS LAST, status ASC NULLS FIRST,
-                                  duration_s ASC NULLS FIRST) AS rn
-        FROM dl WHERE phone IS NOT NULL) WHERE rn = 1)
 SELECT l.phone, b.status AS best_status, x.status AS latest_status,
     coalesce(b.status = x.status, false) AS same
 FROM leads l JOIN best b ON l.phone = b.phone JOIN latest x ON l.phone = x.phone

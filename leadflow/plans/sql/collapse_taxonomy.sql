@@ -1,4 +1,2 @@
 -- Expected result of collapse_taxonomy, in DuckDB SQL over the raw tables.
-WITH tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status)
 SELECT * FROM tax

@@ -1,5 +1,2 @@
 -- Expected result of count_attempts, in DuckDB SQL over the raw tables.
-WITH calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-att AS (SELECT phone, count(*) AS attempts FROM calls GROUP BY phone)
 SELECT phone, CAST(attempts AS BIGINT) AS attempts FROM att

@@ -1,4 +1,2 @@
 -- Expected result of dialer_calls_in_range, in DuckDB SQL over the raw tables.
-WITH dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00')
 SELECT * FROM dl

@@ -1,33 +1,6 @@
 -- Expected result of disposition_report, in DuckDB SQL over the raw tables.
-WITH lr AS (
-    SELECT * FROM lead_assignments WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1),
-att AS (SELECT phone, count(*) AS attempts FROM calls GROUP BY phone),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-pp AS (SELECT DISTINCT phone FROM lead_assignments WHERE period = '202607' AND phone IS NOT NULL),
-sm AS (
-    SELECT DISTINCT mobile FROM (
-        SELECT lr.mobile FROM sales_m s JOIN lr ON s.sale_phone = lr.phone
-        UNION ALL
-        SELECT lr.mobile FROM sales_m s JOIN lr ON s.doc_id = lr.doc_id
-        WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM pp))
-    WHERE mobile IS NOT NULL)
-,worked AS (
-    SELECT lr.*, t.label, b.status AS best_status, b.call_ts AS best_call_ts, a.attempts,
-           coalesce(b.contacted, 0) AS ct, coalesce(b.effective, 0) AS ef,
-           lr.mobile IN (SELECT mobile FROM sm) AS sold
-    FROM lr JOIN best b ON lr.mobile = b.phone LEFT JOIN att a ON lr.mobile = a.phone
-    LEFT JOIN tax t ON b.status = t.status),
-g AS (SELECT label, count(DISTINCT mobile) AS leads, sum(attempts) AS attempts, sum(ct) AS contacts,
+WITH g AS (
+    SELECT label, count(DISTINCT mobile) AS leads, sum(attempts) AS attempts, sum(ct) AS contacts,
              count(*) FILTER (WHERE sold) AS sales FROM worked GROUP BY label)
 SELECT coalesce(label, 'Sin Tipificacion') AS label, CAST(leads AS BIGINT) AS leads, CAST(attempts AS BIGINT) AS attempts,
     CASE WHEN (leads) = 0 THEN NULL ELSE CAST(((200 * 1 * (attempts) + (leads)) // (2 * (leads))) AS DOUBLE) / 100 END AS attempts_per_lead, CAST(contacts AS BIGINT) AS contacts, CAST(sales AS BIGINT) AS sales,

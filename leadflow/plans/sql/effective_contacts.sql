@@ -1,16 +1,4 @@
 -- Expected result of effective_contacts, in DuckDB SQL over the raw tables.
-WITH lr AS (
-    SELECT * FROM lead_assignments WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10),
-dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00'),
-latest AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, duration_s, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY call_ts DESC NULLS LAST, status ASC NULLS FIRST,
-                                  duration_s ASC NULLS FIRST) AS rn
-        FROM dl WHERE phone IS NOT NULL) WHERE rn = 1),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status)
 SELECT lr.phone, lr.doc_id, x.status, t.label, x.duration_s, x.call_ts
 FROM lr JOIN latest x ON lr.phone = x.phone JOIN tax t ON x.status = t.status
 WHERE t.contact_type = 'CONTACTOS EFECTIVOS' AND coalesce(x.duration_s, 0) >= 180

@@ -1,37 +1,2 @@
 -- Expected result of enrich_leads, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-m AS (
-    SELECT l.phone, l.doc_id AS lead_doc, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'phone' AS via
-    FROM sales_m s JOIN leads l ON s.sale_phone = l.phone
-    UNION ALL
-    SELECT l.phone, l.doc_id, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'document'
-    FROM sales_m s JOIN leads l ON s.doc_id = l.doc_id
-    WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM leads)),
-sold AS (
-    SELECT phone, count(*) AS sale_rows, min(sale_ts) AS first_sale_ts, max(plan) AS plan,
-           max(internet) AS internet, max(voice) AS voice, max(tv) AS tv
-    FROM m GROUP BY phone),
-e AS (
-    SELECT l.phone, l.doc_id, b.status, b.managed, b.contacted, b.effective, t.label,
-           coalesce(b.managed, 0) AS mg, coalesce(b.contacted, 0) AS ct, coalesce(b.effective, 0) AS ef,
-           translate(upper(t.label), 'ÁÉÍÓÚÜÑ', 'AEIOUUN') AS fl, s.phone IS NOT NULL AS sold, s.plan, s.internet, s.voice, s.tv,
-           CASE WHEN s.plan IN ('5116', '5116_F') THEN '5116' WHEN s.plan IN ('5143', '5143_F') THEN '5143'
-                ELSE 'other' END AS grp,
-           coalesce(s.internet, 0) + coalesce(s.voice, 0) + coalesce(s.tv, 0) AS svc
-    FROM leads l LEFT JOIN best b ON l.phone = b.phone LEFT JOIN tax t ON b.status = t.status
-    LEFT JOIN sold s ON l.phone = s.phone)
 SELECT phone, doc_id, status, managed, contacted, effective, label, plan, internet, voice, tv, sold FROM e

@@ -1,10 +1,2 @@
 -- Expected result of latest_call, in DuckDB SQL over the raw tables.
-WITH dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00'),
-latest AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, duration_s, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY call_ts DESC NULLS LAST, status ASC NULLS FIRST,
-                                  duration_s ASC NULLS FIRST) AS rn
-        FROM dl WHERE phone IS NOT NULL) WHERE rn = 1)
 SELECT phone, status, duration_s, call_ts FROM latest

@@ -1,19 +1,6 @@
 -- Expected result of lead_export_all_campaigns, in DuckDB SQL over the raw tables.
 WITH lr AS (
     SELECT * FROM lead_assignments WHERE period = '202607' AND campaign IS NOT NULL AND strlen(phone) = 10),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1),
-att AS (SELECT phone, count(*) AS attempts FROM calls GROUP BY phone),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-pp AS (SELECT DISTINCT phone FROM lead_assignments WHERE period = '202607' AND phone IS NOT NULL),
 smc AS (
     SELECT DISTINCT campaign, mobile FROM (
         SELECT lr.campaign, lr.mobile FROM sales_m s JOIN lr ON s.sale_phone = lr.phone

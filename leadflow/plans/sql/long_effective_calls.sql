@@ -1,8 +1,4 @@
 -- Expected result of long_effective_calls, in DuckDB SQL over the raw tables.
-WITH dl AS (
-    SELECT * FROM dialer_log WHERE campaign_id = 'OBHOME01' AND call_ts >= TIMESTAMP '2026-07-01 00:00:00' AND call_ts < TIMESTAMP '2026-08-01 00:00:00'),
-tax AS (
-    SELECT status, max(label) AS label, max(contact_type) AS contact_type FROM dispositions GROUP BY status)
 SELECT d.log_id, d.phone, d.status, d.duration_s, d.call_ts
 FROM dl d LEFT JOIN tax t ON d.status = t.status
 WHERE t.contact_type = 'CONTACTOS EFECTIVOS' AND coalesce(d.duration_s, 0) >= 180

@@ -1,11 +1,6 @@
 -- Expected result of sale_attribution_audit, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00')
-, dc AS (SELECT doc_id, count(*) AS n FROM leads WHERE doc_id IS NOT NULL GROUP BY doc_id)
+WITH dc AS (
+    SELECT doc_id, count(*) AS n FROM leads WHERE doc_id IS NOT NULL GROUP BY doc_id)
 SELECT s.sale_phone, s.doc_id, s.sale_ts, s.plan,
     CASE WHEN coalesce(s.sale_phone IN (SELECT phone FROM leads), false) THEN 'phone'
          WHEN dc.n IS NOT NULL THEN 'document' ELSE 'none' END AS match,

@@ -1,10 +1,4 @@
 -- Expected result of sales_outside_base, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00')
 SELECT * FROM sales_m
 WHERE (sale_phone IS NULL OR sale_phone NOT IN (SELECT phone FROM leads))
   AND (doc_id IS NULL OR doc_id NOT IN (SELECT doc_id FROM leads WHERE doc_id IS NOT NULL))

@@ -1,14 +1,6 @@
 -- Expected result of segment_funnel, in DuckDB SQL over the raw tables.
-WITH lr AS (
-    SELECT * FROM lead_assignments WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1)
-, z AS (SELECT phone, max(segment) AS segment FROM lr GROUP BY phone)
+WITH z AS (
+    SELECT phone, max(segment) AS segment FROM lr GROUP BY phone)
 SELECT z.segment, CAST(count(*) AS BIGINT) AS leads, CAST(sum(coalesce(b.managed, 0)) AS BIGINT) AS managed,
     CAST(sum(coalesce(b.contacted, 0)) AS BIGINT) AS contacted, CAST(sum(coalesce(b.effective, 0)) AS BIGINT) AS effective
 FROM z LEFT JOIN best b ON z.phone = b.phone GROUP BY z.segment

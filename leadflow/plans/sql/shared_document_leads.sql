@@ -1,6 +1,2 @@
 -- Expected result of shared_document_leads, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone)
 SELECT doc_id, CAST(count(*) AS BIGINT) AS phones FROM leads WHERE doc_id IS NOT NULL GROUP BY doc_id HAVING count(*) >= 2

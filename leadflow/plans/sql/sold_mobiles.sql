@@ -1,14 +1,2 @@
 -- Expected result of sold_mobiles, in DuckDB SQL over the raw tables.
-WITH lr AS (
-    SELECT * FROM lead_assignments WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-pp AS (SELECT DISTINCT phone FROM lead_assignments WHERE period = '202607' AND phone IS NOT NULL),
-sm AS (
-    SELECT DISTINCT mobile FROM (
-        SELECT lr.mobile FROM sales_m s JOIN lr ON s.sale_phone = lr.phone
-        UNION ALL
-        SELECT lr.mobile FROM sales_m s JOIN lr ON s.doc_id = lr.doc_id
-        WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM pp))
-    WHERE mobile IS NOT NULL)
 SELECT mobile FROM sm

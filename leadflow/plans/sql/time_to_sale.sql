@@ -1,21 +1,8 @@
 -- Expected result of time_to_sale, in DuckDB SQL over the raw tables.
-WITH leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-m AS (
-    SELECT l.phone, l.doc_id AS lead_doc, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'phone' AS via
-    FROM sales_m s JOIN leads l ON s.sale_phone = l.phone
-    UNION ALL
-    SELECT l.phone, l.doc_id, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'document'
-    FROM sales_m s JOIN leads l ON s.doc_id = l.doc_id
-    WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM leads)),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL)
-, fs AS (SELECT phone, min(sale_ts) AS sale_ts FROM m WHERE via = 'phone' GROUP BY phone),
-fcall AS (SELECT phone, min(call_ts) AS first_call_ts FROM calls GROUP BY phone)
+WITH fs AS (
+    SELECT phone, min(sale_ts) AS sale_ts FROM m WHERE via = 'phone' GROUP BY phone),
+fcall AS (
+    SELECT phone, min(call_ts) AS first_call_ts FROM calls GROUP BY phone)
 SELECT fs.phone, fcall.first_call_ts, fs.sale_ts,
     CAST(date_diff('day', CAST(fcall.first_call_ts AS DATE), CAST(fs.sale_ts AS DATE)) AS INTEGER) AS days
 FROM fs JOIN fcall ON fs.phone = fcall.phone

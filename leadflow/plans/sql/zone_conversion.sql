@@ -1,32 +1,8 @@
 -- Expected result of zone_conversion, in DuckDB SQL over the raw tables.
-WITH lr AS (
-    SELECT * FROM lead_assignments WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10),
-leads AS (
-    SELECT phone, max(doc_id) AS doc_id FROM lead_assignments
-    WHERE period = '202607' AND campaign = 'XSELL_MOBILE_NO_HOME' AND strlen(phone) = 10
-    GROUP BY phone),
-sales_m AS (
-    SELECT * FROM home_sales WHERE sale_ts BETWEEN TIMESTAMP '2026-07-01 00:00:00' AND TIMESTAMP '2026-07-31 00:00:00'),
-m AS (
-    SELECT l.phone, l.doc_id AS lead_doc, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'phone' AS via
-    FROM sales_m s JOIN leads l ON s.sale_phone = l.phone
-    UNION ALL
-    SELECT l.phone, l.doc_id, s.doc_id, s.plan, s.internet, s.voice, s.tv, s.sale_ts, 'document'
-    FROM sales_m s JOIN leads l ON s.doc_id = l.doc_id
-    WHERE s.sale_phone IS NULL OR s.sale_phone NOT IN (SELECT phone FROM leads)),
-sold AS (
-    SELECT phone, count(*) AS sale_rows, min(sale_ts) AS first_sale_ts, max(plan) AS plan,
-           max(internet) AS internet, max(voice) AS voice, max(tv) AS tv
-    FROM m GROUP BY phone),
-calls AS (
-    SELECT * FROM dial_attempts WHERE period = '202607' AND campaign = 'HOME' AND phone IS NOT NULL),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT phone, status, managed, contacted, effective, priority, call_ts,
-               row_number() OVER (PARTITION BY phone ORDER BY priority ASC NULLS FIRST, call_ts DESC NULLS LAST, status ASC NULLS FIRST, managed ASC NULLS FIRST, contacted ASC NULLS FIRST, effective ASC NULLS FIRST) AS rn
-        FROM calls) WHERE rn = 1)
-, z AS (SELECT phone, max(zone) AS zone FROM lr GROUP BY phone),
-g AS (SELECT z.zone, count(*) AS leads, count(*) FILTER (WHERE coalesce(b.effective, 0) = 1) AS effective,
+WITH z AS (
+    SELECT phone, max(zone) AS zone FROM lr GROUP BY phone),
+g AS (
+    SELECT z.zone, count(*) AS leads, count(*) FILTER (WHERE coalesce(b.effective, 0) = 1) AS effective,
              count(*) FILTER (WHERE s.phone IS NOT NULL) AS sold
       FROM z LEFT JOIN best b ON z.phone = b.phone LEFT JOIN sold s ON z.phone = s.phone GROUP BY z.zone)
 SELECT zone, CAST(leads AS BIGINT) AS leads, CAST(effective AS BIGINT) AS effective, CAST(sold AS BIGINT) AS sold,
