@@ -39,7 +39,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if merged["n_bytes_min"] != merged["n_bytes_max"]:
             raise ValueError("texts of different lengths share a digest")
         merged = (merged.select(["run", "digest", "n_bytes_min", "keep_id_max", "group_size_sum"])
-                  .rename_columns(list(ENTRY)).combine_chunks())
+                  .rename_columns(list(ENTRY)).cast(batch.schema)  # grouping forgets which columns are never null
+                  .sort_by([("run", "ascending"), ("digest", "ascending")]).combine_chunks())  # and may change the order
         yield from merged[:-1].to_batches()
         rest = merged[-1:].to_batches()
     yield from rest

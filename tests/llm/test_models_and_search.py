@@ -166,3 +166,9 @@ def test_pipeline_keeps_one_row_of_each_text(spark, tmp_path):
         assert sorted((row.text or "")[:1] for row in kept) == ["", "A", "B", "C", "D", "E", "F", "n"]
         assert {row.doc_id for row in kept if row.text in ("E", "F")} == {3, 4}
         assert [row.doc_id for row in kept if row.text and row.text.startswith("n")] == [5]
+
+
+def test_pipeline_drops_copies_among_many_rows_of_a_partition(spark):
+    docs = spark.range(0, 50_000, 1, 2).selectExpr("id AS doc_id", "concat('Text ', id % 30000) AS text")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert kept.count() == kept.select("text").distinct().count() == 30_000
