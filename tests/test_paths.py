@@ -1,12 +1,14 @@
 """Paths to a sale against counting every sequence of every phone."""
 
 import os
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from leadflow import jobs
-from leadflow.plans.paths import paths_to_sale
+from leadflow.plans.paths import needed_calls, paths_to_sale
 
 
 def grown(sequences, enough):
@@ -60,3 +62,30 @@ def test_paths_within_and_across_hours(spark):
     found = {"".join(row.path): (row.buyers, row.others) for row in paths_to_sale(attempts, sales, 2, 10).collect()}
     assert found == {"a": (3, 1), "b": (3, 1), "ab": (2, 1), "ba": (2, 1), "aa": (2, 1), "bb": (2, 0), "aab": (2, 0), "abb": (2, 0), "aabb": (2, 0)}
     assert paths_to_sale(attempts.limit(0), sales).count() == 0
+
+
+def test_needed_calls_hold_the_same_short_paths():
+    def paths(calls, longest):
+        found = {""}
+        for letter in calls:
+            found |= {path + letter for path in found if len(path) < longest}
+        return found
+
+    draw = random.Random(1)
+    for longest, _ in product(range(1, 6), range(40)):
+        calls = "".join(draw.choices("abcd", [8, 4, 2, 1], k=draw.randrange(60)))
+        assert paths(needed_calls(calls, longest), longest) == paths(calls, longest)
+    assert needed_calls("aaab" * 50_000, 5) == needed_calls("aaab" * 5, 5)
+
+
+def test_paths_of_a_phone_with_very_many_calls(spark):
+    attempts = spark.range(40_000).selectExpr(
+        "id AS call_id", "IF(id < 30, concat('p', id % 6), 'busy') AS phone", "IF(id % 7 < 5, 'a', 'b') AS status",
+        "timestamp_ntz'2026-07-01 00:00:00' + make_dt_interval(0, 0, id) AS call_ts")
+    sales = spark.sql("SELECT concat('p', id) AS sale_phone, timestamp_ntz'2026-07-02 00:00:00' AS sale_ts FROM range(6)")
+    sequences = {}
+    for i in range(30):
+        sequences.setdefault(i % 6, []).append("a" if i % 7 < 5 else "b")
+    found, _ = grown([*sequences.values()], lambda count: count >= 2)
+    got = {tuple(row.path): (row.buyers, row.others) for row in paths_to_sale(attempts, sales, 2, 10).collect()}
+    assert got == {path: (count, 1) for path, count in found.items()} and len(max(got, key=len)) > 3
