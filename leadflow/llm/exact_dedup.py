@@ -24,7 +24,7 @@ ENTRY = ("run", "digest", "n_bytes", "keep_id", "group_size")
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text.as_py().encode().lower() for text in batch["text"]]  # of bytes, lower() changes A-Z only
+        texts = [text.as_py().lower() for text in batch["text"]]  # of bytes, lower() changes A-Z only
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary()),
              pa.array(map(len, texts), pa.int64())], ["doc_id", "digest", "n_bytes"])
@@ -65,9 +65,10 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 16, id_col: str = "doc_id",
     one. Returns `doc_id`, `keep_id` (the largest doc_id with that text), `group_size`,
     `kept` and `digest` (SHA-256 of the lower-cased text). Rows that repeat a doc_id and
     text share one decision. A row without an id goes if a copy has one and stays
-    otherwise. Other columns take no part.
+    otherwise. Other columns take no part. Texts that aren't valid UTF-8 are compared by
+    their bytes.
     """
-    rows = documents(docs, id_col, text_col)
+    rows = documents(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))  # may not be valid UTF-8
     rows = saved(rows.mapInArrow(_digests, f"doc_id {id_type(rows)}, digest binary, n_bytes long")
                  .withColumn("run", F.spark_partition_id()))
     runs = (rows.agg(F.max("run")).first()[0] or 0) + 1
