@@ -61,9 +61,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> D
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and `n_chars` counted again for their texts."""
+    """All documents, with a mark in place of each secret and `n_chars` counted again for their texts.
+
+    The spans are written before texts are changed, since each task would otherwise hold two
+    Python workers at once, whose memory an executor doesn't get back while they are in use.
+    """
     spans = _new_column(docs, "spans")
-    clean = redact_secrets(find_secrets(docs, out_col=spans), spans_col=spans)
+    clean = redact_secrets(written(find_secrets(docs, out_col=spans)), spans_col=spans)
     if "n_chars" in docs.columns:
         changed = F.size(spans) > 0
         clean = clean.withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))

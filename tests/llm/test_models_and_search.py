@@ -172,3 +172,11 @@ def test_pipeline_drops_copies_among_many_rows_of_a_partition(spark):
     docs = spark.range(0, 50_000, 1, 2).selectExpr("id AS doc_id", "concat('Text ', id % 30000) AS text")
     kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
     assert kept.count() == kept.select("text").distinct().count() == 30_000
+
+
+def test_blanking_secrets_needs_one_python_worker_a_task(spark, capsys):
+    rows = [(1, "password: hunter22", 18), (2, "é token=abcdef12 ü", 18), (3, "none", 4), (4, None, None)]  # made up for this test
+    clean = corpus_pipeline.blank_secrets(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), "")
+    clean.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, clean.collect())) == [(1, "[secret]", 8), (2, "é [secret] ü", 12), (3, "none", 4), (4, None, None)]
